@@ -15,9 +15,15 @@ into Python.  The rules:
   optional fraction; anything else, or an impossible date, is null.
 
 The ``with_*`` functions parse in stages (trim, convert, check) as separate
-projections.  Each field is then converted once per row; nesting the whole
-expression inside the checks would repeat it many times over and can push
-generated code past the JVM's method size limit.
+projections, so each field is converted once per row.  The last stage also
+carries a trivially true partition-id test.  Catalyst pushes filters below
+deterministic projections by substituting the projected expressions into the
+filter, with no regard to their cost; a spatial predicate that names ``x``
+and ``y`` a dozen times would then re-run the whole parse a dozen times per
+row and grow generated code past the JVM's method size limit.  The
+partition-id test is non-deterministic to the optimizer, so predicates on
+parsed columns stay above the parse and read its output.  Filters on raw
+columns should therefore be applied before parsing.
 """
 
 from __future__ import annotations
@@ -63,6 +69,11 @@ def _finite(c: Column) -> Column:
     return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
 
 
+def parse_barrier() -> Column:
+    """Always true, but opaque to the optimizer; see the module notes."""
+    return F.spark_partition_id() >= 0
+
+
 def with_fields(df: DataFrame, text: Column | str, names: list[str]) -> DataFrame:
     """Add one double column per name from the leading comma fields of ``text``.
 
@@ -76,7 +87,7 @@ def with_fields(df: DataFrame, text: Column | str, names: list[str]) -> DataFram
     ok = _finite(F.col(tmp_d[0]))
     for d in tmp_d[1:]:
         ok = ok & _finite(F.col(d))
-    staged = staged.withColumn("_ok", ok)
+    staged = staged.withColumn("_ok", ok & parse_barrier())
     out = staged.withColumns({n: F.when(F.col("_ok"), F.col(d)) for n, d in zip(names, tmp_d)})
     return out.drop(*tmp_t, *tmp_d, "_ok")
 
@@ -105,7 +116,8 @@ def parse_pickup_time(text: Column | str) -> Column:
 def with_pickup_time(df: DataFrame, text: Column | str, name: str = "pickup_ts") -> DataFrame:
     staged = df.withColumn("_t_time", strip_space(text))
     s = F.col("_t_time")
-    return staged.withColumn(name, F.when(s.rlike(TIMESTAMP_PATTERN), s.try_cast("timestamp_ntz"))).drop("_t_time")
+    ok = s.rlike(TIMESTAMP_PATTERN) & parse_barrier()
+    return staged.withColumn(name, F.when(ok, s.try_cast("timestamp_ntz"))).drop("_t_time")
 
 
 def parse_literal_fields(text: str | None, n: int) -> tuple[float, ...] | None:

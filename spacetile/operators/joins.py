@@ -11,8 +11,9 @@ Tile size only changes how work is split, never the result.
   covers.  Rectangles much larger than the typical one would be copied to very
   many tiles, so rectangles are sorted into *levels*: level ``L`` uses tiles
   ``16**L`` times larger, and each rectangle goes to the lowest level where it
-  covers at most ``MAX_SPAN`` tiles per axis.  Points are tiled once per level
-  in use and each level is joined separately, so every pair meets once.
+  covers at most about ``MAX_SPAN`` tiles per axis.  Each point is tiled once
+  per level in use, in the same pass, and one join on ``(level, tile)``
+  pairs them, so every pair meets exactly once.
 * Distance join: left points get one tile of side ``t >= 2 * d``; each right
   point is copied to the (at most four) tiles its square of half-side ``d``
   touches.
@@ -36,6 +37,7 @@ from spacetile.operators.grid import (
     DEFAULT_BROADCAST_ROWS,
     DEFAULT_ROWS_PER_TASK,
     is_finite,
+    salted_join,
     tile_join,
     tile_of,
     tile_span,
@@ -63,31 +65,31 @@ def _empty_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return spark.createDataFrame([], StructType(left.schema.fields + right.schema.fields))
 
 
-def typical_rectangle_side(rects: DataFrame, x1="x1", y1="y1", x2="x2", y2="y2") -> float:
-    """Median of the larger side of the usable rectangles, for sizing tiles."""
-    side = F.greatest(F.abs(F.col(x2) - F.col(x1)), F.abs(F.col(y2) - F.col(y1)))
-    row = (
-        rects.where(can_contain(x1, y1, x2, y2) & is_finite(F.col(x1) + F.col(y1) + F.col(x2) + F.col(y2)))
-        .agg(F.percentile_approx(side, 0.5, 1000).alias("side"))
-        .first()
-    )
-    side_v = row["side"] if row is not None else None
-    if side_v is None or not side_v > 0:
-        return FALLBACK_TILE
-    return max(float(side_v), MIN_TILE)
+def _level_thresholds(tile: float) -> list[float]:
+    """Extents above which a rectangle moves up a level: ``(MAX_SPAN - 1)`` tiles of each level."""
+    return [(MAX_SPAN - 1) * tile * float(LEVEL_FACTOR) ** lv for lv in range(MAX_LEVEL)]
 
 
-def _level(extent: Column, tile: float) -> Column:
-    """Lowest level whose tiles make ``extent`` span at most ``MAX_SPAN`` tiles.
+def _level_of(extent: Column, tile: float) -> Column:
+    """Lowest level whose tiles make ``extent`` span at most about ``MAX_SPAN`` tiles.
 
-    An extent of ``(MAX_SPAN - 1)`` tiles touches at most ``MAX_SPAN + 1`` of
-    them, depending on alignment; that slack only affects work per rectangle.
+    The level counts the thresholds the extent exceeds, using the same double
+    literals that :func:`_max_level` compares on the driver, so both agree.
     """
-    ratio = extent / F.lit((MAX_SPAN - 1) * tile)
-    est = F.when(ratio <= 1, F.lit(0)).otherwise(
-        F.ceil(F.log(float(LEVEL_FACTOR), ratio)).cast("int")
-    )
-    return F.least(F.greatest(est, F.lit(0)), F.lit(MAX_LEVEL))
+    lv = F.lit(0)
+    for th in _level_thresholds(tile):
+        lv = lv + F.when(extent > F.lit(th), 1).otherwise(0)
+    return lv
+
+
+def _max_level(max_extent: float | None, tile: float) -> int:
+    if max_extent is None:
+        return 0
+    return sum(1 for th in _level_thresholds(tile) if max_extent > th)
+
+
+def _clamp(c: Column) -> Column:
+    return F.least(F.greatest(c, F.lit(-COORD_LIMIT)), F.lit(COORD_LIMIT))
 
 
 def range_join(
@@ -104,49 +106,63 @@ def range_join(
 
     Returns the columns of ``rects`` followed by those of ``points``; the two
     must not share column names.  Null or non-finite geometry never matches.
+
+    One small aggregate over the rectangles plans the join: their number, the
+    median of their larger side (the tile size, unless given) and their
+    largest extent (the highest level needed).  Points are then tiled at every
+    level in use within one pass, and one equi-join on ``(level, tile)``
+    follows.  The rectangle tiles are broadcast when their count is bounded by
+    ``broadcast_rows``; otherwise both sides shuffle and hot tiles are salted.
     """
     x1, y1, x2, y2 = rect_cols
     px, py = point_cols
-    if tile is None:
-        tile = typical_rectangle_side(rects, x1, y1, x2, y2)
     usable = rects.where(
         can_contain(x1, y1, x2, y2)
         & is_finite(F.col(x1)) & is_finite(F.col(y1)) & is_finite(F.col(x2)) & is_finite(F.col(y2))
     )
-    tile = max(float(tile), MIN_TILE)
     xlo, xhi = F.least(x1, x2), F.greatest(x1, x2)
     ylo, yhi = F.least(y1, y2), F.greatest(y1, y2)
+    extent = F.greatest(_clamp(xhi) - _clamp(xlo), _clamp(yhi) - _clamp(ylo))
+    stats = usable.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(extent, 0.5, 1000).alias("side"),
+        F.max(extent).alias("max_extent"),
+    ).first()
+    if stats is None or stats["n"] == 0:
+        return _empty_pairs(rects, points)
+    if tile is None:
+        side = stats["side"]
+        tile = float(side) if side is not None and side > 0 else FALLBACK_TILE
+    tile = max(float(tile), MIN_TILE)
+    top = _max_level(stats["max_extent"], tile)
 
-    def clamp(c: Column) -> Column:
-        return F.least(F.greatest(c, F.lit(-COORD_LIMIT)), F.lit(COORD_LIMIT))
+    def tile_size(level: Column) -> Column:
+        return F.lit(tile) * F.pow(F.lit(float(LEVEL_FACTOR)), level)
 
-    extent = F.greatest(clamp(xhi) - clamp(xlo), clamp(yhi) - clamp(ylo))
-    leveled = usable.withColumn("_level", _level(extent, tile))
-    levels = sorted(r["_level"] for r in leveled.select("_level").distinct().collect())
+    def tile_idx(c: Column, size: Column) -> Column:
+        return F.floor(_clamp(c) / size).cast("bigint")
 
+    leveled = usable.withColumn("_level", _level_of(extent, tile))
+    size = tile_size(F.col("_level"))
+    rect_tiles = (
+        leveled.withColumn("_tx", F.explode(F.sequence(tile_idx(xlo, size), tile_idx(xhi, size))))
+        .withColumn("_ty", F.explode(F.sequence(tile_idx(ylo, size), tile_idx(yhi, size))))
+    )
     pts = points.where(is_finite(F.col(px)) & is_finite(F.col(py)))
+    if top > 0:
+        pts = pts.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+    else:
+        pts = pts.withColumn("_level", F.lit(0))
+    psize = tile_size(F.col("_level"))
+    pt_tiles = pts.withColumns({"_tx": tile_idx(F.col(px), psize), "_ty": tile_idx(F.col(py), psize)})
     exact = contains(F.col(x1), F.col(y1), F.col(x2), F.col(y2), F.col(px), F.col(py))
-    parts = []
-    for level in levels:
-        t = tile * LEVEL_FACTOR**level
-        rect_tiles = (
-            leveled.where(F.col("_level") == level)
-            .drop("_level")
-            .withColumn("_tx", F.explode(tile_span(xlo, xhi, t)))
-            .withColumn("_ty", F.explode(tile_span(ylo, yhi, t)))
-        )
-        pt_tiles = pts.withColumns({"_tx": tile_of(F.col(px), t), "_ty": tile_of(F.col(py), t)})
-        joined = tile_join(
-            pt_tiles, rect_tiles, ["_tx", "_ty"], exact,
-            broadcast_rows=broadcast_rows, rows_per_task=rows_per_task,
-        )
-        parts.append(joined.select(*rects.columns, *points.columns))
-    if not parts:
-        return _empty_pairs(rects, points)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = ["_level", "_tx", "_ty"]
+    # Each rectangle covers at most (MAX_SPAN + 1)^2 tiles at its level.
+    if stats["n"] * (MAX_SPAN + 1) ** 2 <= broadcast_rows:
+        joined = pt_tiles.join(F.broadcast(rect_tiles), keys, "inner").where(exact)
+    else:
+        joined = salted_join(pt_tiles, rect_tiles, keys, rows_per_task=rows_per_task, condition=exact)
+    return joined.select(*rects.columns, *points.columns)
 
 
 def distance_join(
