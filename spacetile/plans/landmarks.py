@@ -14,6 +14,7 @@ from spacetile.operators.joins import distance_join, distance_pair_count, range_
 from spacetile.operators.queries import distance_query, range_query
 from spacetile.plans import duckdb_text as q
 from spacetile.sources.loaders import load_points, load_rectangles
+from spacetile.sources.sinks import write_table
 from spacetile.sources.tables import LANDMARKS, ZIP_AREAS, read_table
 
 # Default query parameters: a window and a centre in south-east Kansas, and
@@ -27,9 +28,15 @@ PAIR_COUNT_DISTANCE = 0.01
 NEIGHBOUR_DISTANCE = 0.001
 
 
-def landmark_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``point_id, layer, location, x, y`` for every landmark row."""
+def landmark_points(spark: SparkSession, data_dir: str, layer: str | None = None) -> DataFrame:
+    """``point_id, layer, location, x, y`` for every landmark row (of one layer, if given).
+
+    The layer filter is applied to the raw rows, so it reaches the Parquet scan
+    and only that layer's text is parsed.
+    """
     raw = read_table(spark, data_dir, LANDMARKS).select("point_id", "layer", "location")
+    if layer is not None:
+        raw = raw.where(F.col("layer") == layer)
     return load_points(raw, "location")
 
 
@@ -78,9 +85,7 @@ WHERE {q.within('x', 'y', '-94.88e0', '37.22e0', '0.05e0')}
 
 
 def _points_for_join(spark: SparkSession, data_dir: str, id_name: str, x: str, y: str, layer: str | None = None):
-    pts = landmark_points(spark, data_dir)
-    if layer is not None:
-        pts = pts.where(F.col("layer") == layer)
+    pts = landmark_points(spark, data_dir, layer)
     return pts.select(F.col("point_id").alias(id_name), F.col("x").alias(x), F.col("y").alias(y))
 
 
@@ -192,3 +197,13 @@ SELECT a.point_id, CAST(count(b.point_id) AS BIGINT) AS neighbours
 FROM p a LEFT JOIN p b ON a.point_id <> b.point_id AND {q.within('a.x', 'a.y', 'b.x', 'b.y', '0.001e0')}
 GROUP BY a.point_id
 """
+
+
+def save_points(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the typed landmark point table."""
+    write_table(run_load_points(spark, data_dir), out_dir)
+
+
+def save_rectangles(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the typed postal-area rectangle table."""
+    write_table(run_load_rectangles(spark, data_dir), out_dir)

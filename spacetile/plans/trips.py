@@ -28,6 +28,7 @@ from spacetile.operators.quality import defect_summary
 from spacetile.operators.queries import distance_query, range_query
 from spacetile.plans import duckdb_text as q
 from spacetile.sources.loaders import load_trips
+from spacetile.sources.sinks import write_ordered_csv, write_table
 from spacetile.sources.tables import TAXI_TRIPS, read_table
 
 # Default parameters: a Manhattan window, a Midtown centre and distance, the
@@ -276,3 +277,46 @@ def run_trip_pair_count_estimate(spark: SparkSession, data_dir: str, d: float =
 
 def run_occupied_cells_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_squares_estimate(clip_to_cube(trip_cells(spark, data_dir)))
+
+
+def save_trips(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the typed trip table."""
+    write_table(run_load_trips(spark, data_dir), out_dir)
+
+
+def save_hot_cells(spark: SparkSession, data_dir: str, out_dir: str, scored: bool = False) -> None:
+    """Write the hot cells as one headerless CSV in rank order, with or without the score."""
+    cols = ["cell_x", "cell_y", "cell_z"] + (["g_score"] if scored else [])
+    write_ordered_csv(scored_hot_cells(spark, data_dir), out_dir, ["rank"], cols)
+
+
+MONTHLY_HOT_CELLS_SQL = f"""
+WITH {q.trips_cte()}, {q.cells_cte()},
+c AS (SELECT CAST(year(pickup_ts) AS INTEGER) AS yr, CAST(month(pickup_ts) AS INTEGER) AS mo,
+             cell_x, cell_y, cell_z, count(*) AS v
+      FROM tc WHERE {_IN_CUBE} GROUP BY ALL),
+s AS (SELECT yr, mo, CAST(sum(v) AS DOUBLE) / 102951e0 AS mean,
+             sqrt(greatest(CAST(sum(v * v) AS DOUBLE) / 102951e0
+                  - (CAST(sum(v) AS DOUBLE) / 102951e0) * (CAST(sum(v) AS DOUBLE) / 102951e0), 0e0)) AS std
+      FROM c GROUP BY yr, mo),
+g AS (SELECT s.yr, s.mo, CAST(a.x AS INTEGER) AS cell_x, CAST(b.y AS INTEGER) AS cell_y, CAST(d.z AS INTEGER) AS cell_z
+      FROM s, range(-7450, -7369) a(x), range(4050, 4091) b(y), range(1, 32) d(z)),
+off AS (SELECT a.d AS dx, b.d AS dy, e.d AS dz FROM range(-1, 2) a(d), range(-1, 2) b(d), range(-1, 2) e(d)),
+sp AS (SELECT c.yr, c.mo, c.cell_x + dx AS cell_x, c.cell_y + dy AS cell_y, c.cell_z + dz AS cell_z, c.v FROM c, off),
+ns AS (SELECT g.yr, g.mo, g.cell_x, g.cell_y, g.cell_z, coalesce(sum(sp.v), 0) AS nsum,
+              (least(g.cell_x + 1, -7370) - greatest(g.cell_x - 1, -7450) + 1)
+              * (least(g.cell_y + 1, 4090) - greatest(g.cell_y - 1, 4050) + 1)
+              * (least(g.cell_z + 1, 31) - greatest(g.cell_z - 1, 1) + 1) AS w
+       FROM g LEFT JOIN sp ON sp.yr = g.yr AND sp.mo = g.mo AND sp.cell_x = g.cell_x
+                          AND sp.cell_y = g.cell_y AND sp.cell_z = g.cell_z
+       GROUP BY g.yr, g.mo, g.cell_x, g.cell_y, g.cell_z),
+sc AS (SELECT ns.yr, ns.mo, ns.cell_x, ns.cell_y, ns.cell_z,
+              CASE WHEN s.std > 0 AND (102951e0 * ns.w - ns.w * ns.w) / 102950e0 > 0 THEN
+                (CAST(ns.nsum AS DOUBLE) - s.mean * ns.w)
+                / (s.std * sqrt((102951e0 * ns.w - CAST(ns.w AS DOUBLE) * ns.w) / 102950e0)) END AS g_score
+       FROM ns JOIN s ON ns.yr = s.yr AND ns.mo = s.mo)
+SELECT yr AS year, mo AS month, rank, cell_x, cell_y, cell_z, g_score FROM (
+  SELECT yr, mo, CAST(row_number() OVER (PARTITION BY yr, mo ORDER BY g_score DESC, cell_x, cell_y, cell_z) AS INTEGER)
+         AS rank, cell_x, cell_y, cell_z, g_score FROM sc WHERE g_score IS NOT NULL) t
+WHERE rank <= {TOP_CELLS}
+"""

@@ -54,3 +54,8 @@ def write_zone_counts(df: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .text(path)
     )
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Save a typed table as Parquet, replacing any earlier output at ``path``."""
+    df.write.mode("overwrite").parquet(path)
