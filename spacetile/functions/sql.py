@@ -108,9 +108,10 @@ SQL_MAX_RECT_TILES = 256
 
 # The four query shapes over the views ``landmarks`` and ``zip_areas``.  (SQL
 # functions may not appear inside a generator, so tile arrays are computed in a
-# column first and then exploded.)  The joins pair tile keys first; each pair then meets in exactly one tile, because
-# one side has exactly one tile per row.  Rectangles that cover very many tiles
-# take the second branch, a plain predicate join over those few rectangles.
+# column first and then exploded.)  The joins pair tile keys first; each pair
+# then meets in exactly one tile, because one side has exactly one tile per
+# row.  Rectangles that cover very many tiles take the second branch, a plain
+# predicate join over those few rectangles.
 SPATIAL_SQL_QUERIES = {
     "range": "SELECT count(*) FROM landmarks WHERE ST_Contains('-95.0,37.0,-94.5,37.5', location)",
     "range_join": f"""

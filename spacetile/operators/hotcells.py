@@ -30,7 +30,6 @@ from spacetile.functions.cells import NYC_CUBE, Cube, cell_index, time_step
 CELL_COLS = ["cell_x", "cell_y", "cell_z"]
 # Default number of hot cells reported.
 DEFAULT_TOP_K = 50
-_ALL = "_all_rows"
 
 
 def assign_cells(
@@ -67,12 +66,6 @@ def cell_counts(cells: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None =
     )
 
 
-def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
-    if by:
-        return df, by
-    return df.withColumn(_ALL, F.lit(0)), [_ALL]
-
-
 def cube_stats(counts: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None = None) -> DataFrame:
     """``n_cells, total, mean, std`` of pickups over all cube cells, empty ones as 0."""
     by = list(by or [])
@@ -173,18 +166,25 @@ def gi_star(nsum: Column, w: Column, mean: Column, std: Column, n: int) -> Colum
 
 
 def getis_ord(counts: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None = None) -> DataFrame:
-    """``g_score`` for every cube cell (per group when ``by`` is given)."""
+    """``g_score`` for every cube cell (per group when ``by`` is given).
+
+    Without groups the cube-wide mean and deviation enter as scalar
+    subqueries, computed once; with groups the one-row-per-group statistics are
+    attached by a hash join on the group keys.
+    """
     by = list(by or [])
     sums = neighborhood_sums(counts, cube, by)
     stats = cube_stats(counts, cube, by).select(*by, "mean", "std")
-    g_sums, keys = _with_group(sums, by)
-    g_stats, _ = _with_group(stats, by)
-    # ``stats`` has one row per group, so attaching it is a small hash join.
-    scored = g_sums.join(g_stats, keys, "inner")
+    if by:
+        scored = sums.join(stats, by, "inner")
+        mean, std = F.col("mean"), F.col("std")
+    else:
+        scored = sums
+        mean, std = stats.select("mean").scalar(), stats.select("std").scalar()
     return scored.select(
         *by,
         *CELL_COLS,
-        gi_star(F.col("neighbourhood_sum"), F.col("weight"), F.col("mean"), F.col("std"), cube.n).alias("g_score"),
+        gi_star(F.col("neighbourhood_sum"), F.col("weight"), mean, std, cube.n).alias("g_score"),
     )
 
 
