@@ -165,14 +165,29 @@ def gi_star(nsum: Column, w: Column, mean: Column, std: Column, n: int) -> Colum
     return F.when((std > 0) & (spread > 0), num / denom)
 
 
+def materialize_counts(counts: DataFrame) -> DataFrame:
+    """Write the per-cell counts once to the session's checkpoint folder.
+
+    The counts feed both the neighbourhood sums and the cube statistics; read
+    back from the checkpoint, the trip scan behind them runs once, and the
+    lineage is cut, so a lost executor never forces the trip scan to rerun.
+    The counts are bounded by the cube size.  Without a checkpoint folder the
+    plan is kept as it is.
+    """
+    if counts.isStreaming or counts.sparkSession.sparkContext.getCheckpointDir() is None:
+        return counts
+    return counts.checkpoint(eager=True)
+
+
 def getis_ord(counts: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None = None) -> DataFrame:
     """``g_score`` for every cube cell (per group when ``by`` is given).
 
-    Without groups the cube-wide mean and deviation enter as scalar
-    subqueries, computed once; with groups the one-row-per-group statistics are
-    attached by a hash join on the group keys.
+    Without groups the cube-wide mean and deviation enter as one scalar
+    subquery; with groups the one-row-per-group statistics are attached by a
+    hash join on the group keys.
     """
     by = list(by or [])
+    counts = materialize_counts(counts)
     sums = neighborhood_sums(counts, cube, by)
     stats = cube_stats(counts, cube, by).select(*by, "mean", "std")
     if by:
@@ -180,7 +195,8 @@ def getis_ord(counts: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None = N
         mean, std = F.col("mean"), F.col("std")
     else:
         scored = sums
-        mean, std = stats.select("mean").scalar(), stats.select("std").scalar()
+        both = stats.select(F.struct("mean", "std").alias("s")).scalar()
+        mean, std = both.getField("mean"), both.getField("std")
     return scored.select(
         *by,
         *CELL_COLS,
