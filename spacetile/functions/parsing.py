@@ -36,6 +36,13 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The characters a plain decimal may contain.  Text made only of these is a
+# plain decimal exactly when the strict cast to double accepts it, which is
+# cheaper to test than the pattern above.
+DECIMAL_CHARS = "0123456789+-.eE"
+# White space removed around fields: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 # A wall-clock timestamp in 24-hour form, optionally with fraction digits.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 
@@ -46,12 +53,12 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def decimal_of_trimmed(s: Column) -> Column:
     """Trimmed text to a double when it is a plain decimal, else null (may be infinite)."""
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    return F.when(F.translate(s, DECIMAL_CHARS, "") == F.lit(""), s.try_cast("double"))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -24,13 +24,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from spacetile.functions.parsing import DECIMAL_PATTERN
+from spacetile.functions.parsing import DECIMAL_CHARS
 from spacetile.operators.grid import COORD_LIMIT
 from spacetile.operators.joins import PAD_ABS, PAD_REL
 
-# In Spark SQL string literals a backslash escapes the next character, so the
-# regular expression \s is written \\s.
-_TRIM = r"'^\\s+|\\s+$'"
+# White space trimmed around fields: space, tab, line feed, carriage return,
+# form feed and vertical tab, spelled with char() to avoid literal escapes.
+_WHITE = "concat(' ', char(9), char(10), char(13), char(12), char(11))"
 
 
 def _tile(c: str, t: str = "t") -> str:
@@ -43,11 +43,11 @@ def _definitions() -> list[str]:
     parse = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION st_fields(t STRING, n INT) RETURNS ARRAY<DOUBLE>
 RETURN aggregate(
-  array(transform(slice(split(t, ',', -1), 1, n), f -> regexp_replace(f, {_TRIM}, ''))),
+  array(transform(slice(split(t, ',', -1), 1, n),
+                  f -> CASE WHEN translate(btrim(f, {_WHITE}), '{DECIMAL_CHARS}', '') = ''
+                            THEN try_cast(btrim(f, {_WHITE}) AS DOUBLE) END)),
   CAST(NULL AS ARRAY<DOUBLE>),
-  (acc, s) -> CASE WHEN size(s) = n AND forall(s, v -> v RLIKE '{DECIMAL_PATTERN}')
-                    AND forall(s, v -> abs(try_cast(v AS DOUBLE)) < double('inf'))
-               THEN transform(s, v -> try_cast(v AS DOUBLE)) END)
+  (acc, s) -> CASE WHEN size(s) = n AND forall(s, v -> abs(v) < double('inf')) THEN s END)
 """
     contains = """
 CREATE OR REPLACE TEMPORARY FUNCTION ST_Contains(r STRING, p STRING) RETURNS BOOLEAN
@@ -103,7 +103,7 @@ def register_spatial_sql(spark: SparkSession) -> None:
 
 # Tile side, in degrees, of the SQL range join, and the most tiles a rectangle
 # may cover before it is joined by its predicate alone.
-SQL_RANGE_TILE = 0.25
+SQL_RANGE_TILE = 0.1
 SQL_MAX_RECT_TILES = 256
 
 # The four query shapes over the views ``landmarks`` and ``zip_areas``.  (SQL

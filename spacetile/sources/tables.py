@@ -20,8 +20,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one raw table; Spark prunes columns and pushes filters into the scan.
+
+    Parsing geometry text is the costliest per-row step of most jobs.  A table
+    stored as a few large row groups scans as fewer tasks than there are cores,
+    so such a table is spread evenly over the cores first.  A large table scans
+    as many more splits than cores and is read as it is, with no shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
