@@ -61,3 +61,17 @@ def distance_query(
         & (F.col(y) >= F.lit(cy - pad)) & (F.col(y) <= F.lit(cy + pad))
     )
     return points.where(box & within_distance(F.col(x), F.col(y), float(cx), float(cy), float(d)))
+
+
+def query_counts(results: dict[str, DataFrame]) -> DataFrame:
+    """``(query, count)``: one row per named result, each counted by its own aggregate.
+
+    Every count is a lazy one-row aggregate, combined map-side; the union runs
+    them as one job and nothing but the counts reaches the driver.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("query"), "count")
+             for name, df in results.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -34,7 +34,7 @@ def landmark_points(spark: SparkSession, data_dir: str, layer: str | None = None
     The layer filter is applied to the raw rows, so it reaches the Parquet scan
     and only that layer's text is parsed.
     """
-    raw = read_table(spark, data_dir, LANDMARKS).select("point_id", "layer", "location")
+    raw = read_table(spark, data_dir, LANDMARKS, spread=True).select("point_id", "layer", "location")
     if layer is not None:
         raw = raw.where(F.col("layer") == layer)
     return load_points(raw, "location")

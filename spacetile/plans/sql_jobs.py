@@ -20,7 +20,7 @@ def run_spatial_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     one-row DataFrame, and the four are unioned.
     """
     register_spatial_sql(spark)
-    read_table(spark, data_dir, LANDMARKS).createOrReplaceTempView("landmarks")
+    read_table(spark, data_dir, LANDMARKS, spread=True).createOrReplaceTempView("landmarks")
     read_table(spark, data_dir, ZIP_AREAS).createOrReplaceTempView("zip_areas")
     parts = [
         spark.sql(sql).select(F.lit(name).alias("query_name"), F.col(spark.sql(sql).columns[0]).cast("bigint").alias("count"))

@@ -41,7 +41,7 @@ TOP_CELLS = 50
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TAXI_TRIPS)
+    return read_table(spark, data_dir, TAXI_TRIPS, spread=True)
 
 
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

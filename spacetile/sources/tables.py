@@ -19,18 +19,25 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+# Most partitions a small fact table is spread over before parsing.
+MAX_SPREAD_PARTITIONS = 200
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one raw table; Spark prunes columns and pushes filters into the scan.
 
-    Parsing geometry text is the costliest per-row step of most jobs.  A table
-    stored as a few large row groups scans as fewer tasks than there are cores,
-    so such a table is spread evenly over the cores first.  A large table scans
-    as many more splits than cores and is read as it is, with no shuffle.
+    Parsing geometry text is the costliest per-row step of most jobs.  With
+    ``spread=True`` (for the fact tables: trips and landmarks), a table that
+    scans as fewer tasks than there are cores, such as one stored as a single
+    row group, is first spread evenly over up to ``MAX_SPREAD_PARTITIONS``
+    partitions.  A large table scans as far more splits than cores and is read
+    as it is, with no shuffle; small dimension tables are never spread.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        target = min(spark.sparkContext.defaultParallelism, MAX_SPREAD_PARTITIONS)
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     return df
 
 
