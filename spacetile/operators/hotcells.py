@@ -179,15 +179,19 @@ def materialize_counts(counts: DataFrame) -> DataFrame:
     return counts.checkpoint(eager=True)
 
 
-def getis_ord(counts: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None = None) -> DataFrame:
+def getis_ord(
+    counts: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None = None, materialize: bool = True
+) -> DataFrame:
     """``g_score`` for every cube cell (per group when ``by`` is given).
 
     Without groups the cube-wide mean and deviation enter as one scalar
     subquery; with groups the one-row-per-group statistics are attached by a
-    hash join on the group keys.
+    hash join on the group keys.  ``materialize=False`` skips the checkpoint of
+    the counts, for callers that have already persisted them.
     """
     by = list(by or [])
-    counts = materialize_counts(counts)
+    if materialize:
+        counts = materialize_counts(counts)
     sums = neighborhood_sums(counts, cube, by)
     stats = cube_stats(counts, cube, by).select(*by, "mean", "std")
     if by:
