@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetile.operators.joins import distance_join, distance_pair_count, range_join, range_pair_count, weighted_positions
+from spacetile.operators.grid import salted_join
 from spacetile.operators.queries import distance_query, range_query
 from spacetile.plans import duckdb_text as q
 from spacetile.sources.loaders import load_points, load_rectangles
@@ -184,10 +185,12 @@ def run_neighbour_counts(spark: SparkSession, data_dir: str, d: float = NEIGHBOU
     right = pos.select(F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("w").alias("rw"))
     near = (
         distance_join(left, right, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"))
-        .groupBy("lx", "ly")
+        .groupBy(F.col("lx").alias("x"), F.col("ly").alias("y"))
         .agg(F.sum("rw").alias("_within"))
     )
-    joined = pts.join(near, (pts["x"] == near["lx"]) & (pts["y"] == near["ly"]), "inner")
+    # One position may hold a large share of all points; the salted join
+    # spreads such a position's points over several tasks.
+    joined = salted_join(pts.select("point_id", "x", "y"), near, ["x", "y"])
     return joined.select("point_id", (F.col("_within") - 1).cast("bigint").alias("neighbours"))
 
 
