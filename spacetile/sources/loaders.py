@@ -42,13 +42,6 @@ def load_trips(
     return with_trip_point(df, point_col)
 
 
-def typed_trips(raw: DataFrame) -> DataFrame:
-    """The typed trip table: trip_id, pickup_ts, x, y, received_at."""
-    return load_trips(raw).select(
-        "trip_id", "pickup_ts", "x", "y", F.col("received_at").cast("timestamp_ntz").alias("received_at")
-    )
-
-
 def read_points_text(spark: SparkSession, path: str) -> DataFrame:
     """Headerless tab-separated files whose first column is ``"x,y"``."""
     raw = spark.read.csv(path, sep="\t", schema="location string")

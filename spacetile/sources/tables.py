@@ -1,8 +1,7 @@
-"""Reading the raw input tables and the shared folder for durable state."""
+"""Reading the raw input tables."""
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,21 +38,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target)
     return df
-
-
-def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder for a job's durable state under the cluster's checkpoint folder.
-
-    The folder comes from the session setting ``spark.checkpoint.dir``, which on
-    a cluster names shared storage that survives the loss of any executor.  The
-    sub-folder is keyed by the job and its input paths, so reruns over the same
-    inputs resume and different inputs never mix.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder) before running streams"
-        )
-    key = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
-    return posixpath.join(root.rstrip("/"), "spacetile", job, key)

@@ -105,3 +105,19 @@ def test_weighted_counts_equal_listing(spark):
     r = spark.createDataFrame(rects + rects[:5], "rid int, x1 double, y1 double, x2 double, y2 double")
     assert range_pair_count(r, p).first()["pairs"] == len(_brute_range(rects + rects[:5], pts))
     assert distance_pair_count(p, None, 0.08).first()["pairs"] == len(_brute_distance(pts, pts, 0.08))
+
+
+def test_hot_tile_is_split_and_exact(spark):
+    # A third of all rows sit on one position, as a depot might.
+    rnd = random.Random(9)
+    pts = [(i, 0.5, 0.5) if i % 3 == 0 else (i, round(rnd.uniform(0, 1), 4), round(rnd.uniform(0, 1), 4))
+           for i in range(600)]
+    rects = [(0, 0.4, 0.4, 0.6, 0.6), (1, 0.0, 0.0, 0.5, 0.5), (2, 0.9, 0.9, 1.0, 1.0)]
+    p = spark.createDataFrame(pts, "pid int, x double, y double")
+    r = spark.createDataFrame(rects, "rid int, x1 double, y1 double, x2 double, y2 double")
+    got = range_join(r, p, tile=0.25, broadcast_rows=0, rows_per_task=20)
+    assert sorted((row["rid"], row["pid"]) for row in got.select("rid", "pid").collect()) == _brute_range(rects, pts)
+    left = spark.createDataFrame(pts, "i int, x double, y double")
+    right = spark.createDataFrame(pts, "j int, x2 double, y2 double")
+    pairs = distance_join(left, right, 0.01, broadcast_rows=0, rows_per_task=20)
+    assert pairs.count() == len(_brute_distance(pts, pts, 0.01))
