@@ -9,9 +9,10 @@
   planar distance ``<= d``.  (It is a distance test, not the OGC relation of
   that name.)
 * ``ST_PointTile(point, t)``, ``ST_NearTiles(point, d, t)``,
-  ``ST_RectTiles(rectangle, t)`` and ``ST_RectTileCount(rectangle, t)``: tile
-  keys that turn spatial joins into equi-joins, so Spark plans a hash join
-  instead of a nested loop (see :data:`SPATIAL_SQL_QUERIES`).
+  ``ST_RectTiles(rectangle, t)``, ``ST_RectTileCount(rectangle, t)`` and
+  ``ST_RectLevel(rectangle, t)``: tile keys that turn spatial joins into
+  equi-joins, so Spark plans a hash join instead of a nested loop (see
+  :data:`SPATIAL_SQL_QUERIES`).
 
 Text is parsed with the rules of :mod:`spacetile.functions.parsing`; null or
 unusable text makes the predicates false.  All functions are SQL expressions,
@@ -26,7 +27,7 @@ from pyspark.sql import SparkSession
 
 from spacetile.functions.parsing import DECIMAL_CHARS
 from spacetile.operators.grid import COORD_LIMIT
-from spacetile.operators.joins import PAD_ABS, PAD_REL
+from spacetile.operators.joins import LEVEL_FACTOR, MAX_LEVEL, MAX_SPAN, PAD_ABS, PAD_REL
 
 # White space trimmed around fields: space, tab, line feed, carriage return,
 # form feed and vertical tab, spelled with char() to avoid literal escapes.
@@ -92,7 +93,13 @@ RETURN aggregate(array(st_fields(r, 4)), CAST(NULL AS BIGINT),
       ({_tile('greatest(a[0], a[2])')} - {_tile('least(a[0], a[2])')} + 1)
     * ({_tile('greatest(a[1], a[3])')} - {_tile('least(a[1], a[3])')} + 1) END)
 """
-    return [parse, contains, within, point_tile, near_tiles, rect_tiles, rect_count]
+    rect_level = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION ST_RectLevel(r STRING, t DOUBLE) RETURNS INT
+RETURN aggregate(array(st_fields(r, 4)), CAST(NULL AS INT),
+  (acc, a) -> CASE WHEN a IS NOT NULL THEN least({MAX_LEVEL}, greatest(0, coalesce(CAST(ceil(log({LEVEL_FACTOR}D,
+      greatest(abs(a[2] - a[0]), abs(a[3] - a[1])) / ({MAX_SPAN - 1}D * t))) AS INT), 0))) END)
+"""
+    return [parse, contains, within, point_tile, near_tiles, rect_tiles, rect_count, rect_level]
 
 
 def register_spatial_sql(spark: SparkSession) -> None:
@@ -101,27 +108,26 @@ def register_spatial_sql(spark: SparkSession) -> None:
         spark.sql(stmt)
 
 
-# Tile side, in degrees, of the SQL range join, and the most tiles a rectangle
-# may cover before it is joined by its predicate alone.
+# Tile side, in degrees, of the SQL range join at level 0.
 SQL_RANGE_TILE = 0.1
-SQL_MAX_RECT_TILES = 256
 
 # The four query shapes over the views ``landmarks`` and ``zip_areas``.  (SQL
 # functions may not appear inside a generator, so tile arrays are computed in a
 # column first and then exploded.)  The joins pair tile keys first; each pair
 # then meets in exactly one tile, because one side has exactly one tile per
-# row.  Rectangles that cover very many tiles take the second branch, a plain
-# predicate join over those few rectangles.
+# row (per level).  In the range join each rectangle is tiled at its own level,
+# where it covers only a few tiles, and each point once per level in use.
 SPATIAL_SQL_QUERIES = {
     "range": "SELECT count(*) FROM landmarks WHERE ST_Contains('-95.0,37.0,-94.5,37.5', location)",
     "range_join": f"""
-WITH z AS (SELECT boundary, ST_RectTileCount(boundary, {SQL_RANGE_TILE}) AS n_tiles,
-                  ST_RectTiles(boundary, {SQL_RANGE_TILE}) AS tiles FROM zip_areas),
-zt AS (SELECT boundary, tile FROM z LATERAL VIEW explode(tiles) e AS tile WHERE n_tiles <= {SQL_MAX_RECT_TILES}),
-pt AS (SELECT location, ST_PointTile(location, {SQL_RANGE_TILE}) AS tile FROM landmarks)
-SELECT (SELECT count(*) FROM zt JOIN pt ON zt.tile = pt.tile AND ST_Contains(zt.boundary, pt.location))
-     + (SELECT count(*) FROM z JOIN landmarks l ON z.n_tiles > {SQL_MAX_RECT_TILES}
-                                               AND ST_Contains(z.boundary, l.location))
+WITH z AS (SELECT boundary, ST_RectLevel(boundary, {SQL_RANGE_TILE}) AS lv FROM zip_areas),
+zl AS (SELECT boundary, lv, ST_RectTiles(boundary, {SQL_RANGE_TILE} * pow({LEVEL_FACTOR}, lv)) AS tiles
+       FROM z WHERE lv IS NOT NULL),
+zt AS (SELECT boundary, lv, tile FROM zl LATERAL VIEW explode(tiles) e AS tile),
+pl AS (SELECT location, lv FROM landmarks
+       LATERAL VIEW explode(sequence(0, (SELECT coalesce(max(lv), 0) FROM z))) e AS lv),
+pt AS (SELECT location, lv, ST_PointTile(location, {SQL_RANGE_TILE} * pow({LEVEL_FACTOR}, lv)) AS tile FROM pl)
+SELECT count(*) FROM zt JOIN pt ON zt.lv = pt.lv AND zt.tile = pt.tile AND ST_Contains(zt.boundary, pt.location)
 """,
     "distance": "SELECT count(*) FROM landmarks WHERE ST_Within(location, '-94.88,37.22', 0.05)",
     "distance_join": """

@@ -3,7 +3,7 @@
 import pytest
 
 from spacetile.operators.hotcells import clip_to_cube
-from spacetile.plans import landmarks, trips, zones
+from spacetile.plans import landmarks, sql_jobs, trips, zones
 
 
 @pytest.mark.parametrize("folder", ["sf001", "sf01"])
@@ -32,7 +32,7 @@ def _plan(df):
     "job",
     [landmarks.run_range_join, landmarks.run_distance_self_join, landmarks.run_distance_join_count,
      zones.run_trip_zone_pairs, zones.run_hot_zone_analysis, trips.run_hot_cell_analysis_scored,
-     trips.run_trip_pair_count, landmarks.run_neighbour_counts],
+     trips.run_trip_pair_count, landmarks.run_neighbour_counts, sql_jobs.run_spatial_sql],
 )
 def test_plans_stay_in_the_jvm_without_pair_loops(spark, sf001, job):
     plan = _plan(job(spark, sf001))
