@@ -41,7 +41,7 @@ def pair_count_estimate(points: DataFrame, d: float, x: str = "x", y: str = "y")
     pick = F.pmod(F.xxhash64(F.col("x"), F.col("y"), F.lit(PAIR_SAMPLE_SEED)), F.lit(1000)) < PAIR_SAMPLE_PER_MILLE
     left = pos.where(pick).toDF("lx", "ly", "lw")
     right = pos.toDF("rx", "ry", "rw")
-    near = distance_join(left, right, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"))
+    near = distance_join(left, right, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"), plain=True)
     cross = near.where(~((F.col("lx") == F.col("rx")) & (F.col("ly") == F.col("ry")))).agg(
         F.coalesce(F.sum(F.col("lw") * F.col("rw")), F.lit(0)).cast("double").alias("cross")
     )

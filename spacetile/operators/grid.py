@@ -113,6 +113,7 @@ def tile_join(
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    plain: bool = False,
 ) -> DataFrame:
     """Join a one-tile-per-row side to a many-tiles-per-row side on ``keys``.
 
@@ -120,7 +121,15 @@ def tile_join(
     by name (names must not clash apart from ``keys``).  The replicated side is
     broadcast when its size check passes; otherwise the join shuffles, with hot
     tiles of the single side salted.
+
+    ``plain=True`` skips both the size check and the salting and leaves the
+    choice to adaptive execution, which broadcasts a side whose measured size
+    is small and splits oversized partitions.  It suits inputs whose rows per
+    tile are bounded, such as distinct positions, and saves the extra pass
+    over an input that is itself an aggregate.
     """
+    if plain:
+        return single.join(replicated, keys, "inner").where(condition).drop(*keys)
     small = broadcast_if_small(replicated, broadcast_rows)
     if small is not None:
         return single.join(small, keys, "inner").where(condition).drop(*keys)

@@ -175,12 +175,14 @@ def distance_join(
     tile: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    plain: bool = False,
 ) -> DataFrame:
     """Every (left row, right row) pair at planar distance ``<= d``.
 
     Returns the columns of ``left`` followed by those of ``right``; the two must
     not share column names.  ``d = 0`` pairs equal positions; a negative or
-    non-finite ``d`` gives no rows.
+    non-finite ``d`` gives no rows.  ``plain`` is passed to
+    :func:`~spacetile.operators.grid.tile_join`.
     """
     if d is None or not (d >= 0) or math.isinf(d):
         return _empty_pairs(left, right)
@@ -199,7 +201,9 @@ def distance_join(
         .withColumn("_ty", F.explode(tile_span(F.col(ry) - pad, F.col(ry) + pad, t)))
     )
     exact = within_distance(F.col(lx), F.col(ly), F.col(rx), F.col(ry), float(d))
-    joined = tile_join(lt, rt, ["_tx", "_ty"], exact, broadcast_rows=broadcast_rows, rows_per_task=rows_per_task)
+    joined = tile_join(
+        lt, rt, ["_tx", "_ty"], exact, broadcast_rows=broadcast_rows, rows_per_task=rows_per_task, plain=plain
+    )
     return joined.select(*left.columns, *right.columns)
 
 
@@ -225,11 +229,15 @@ def distance_pair_count(
 
     With ``right=None`` the left table is paired with itself, self pairs and
     both orders included.  Rows at equal positions are counted by weight.
+
+    Both sides are distinct positions, so rows per tile are bounded by the
+    coordinates' precision however the rows cluster; the tile join is planned
+    plainly, in the same pass as the position aggregate.
     """
     lw = weighted_positions(left, x, y).toDF("lx", "ly", "lw")
     rsrc = left if right is None else right
     rw = weighted_positions(rsrc, x, y).toDF("rx", "ry", "rw")
-    pairs = distance_join(lw, rw, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"), tile=tile)
+    pairs = distance_join(lw, rw, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"), tile=tile, plain=True)
     return pairs.agg(F.coalesce(F.sum(F.col("lw") * F.col("rw")), F.lit(0)).cast("bigint").alias("pairs"))
 
 

@@ -184,7 +184,7 @@ def run_neighbour_counts(spark: SparkSession, data_dir: str, d: float = NEIGHBOU
     left = pos.select(F.col("x").alias("lx"), F.col("y").alias("ly"))
     right = pos.select(F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("w").alias("rw"))
     near = (
-        distance_join(left, right, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"))
+        distance_join(left, right, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"), plain=True)
         .groupBy(F.col("lx").alias("x"), F.col("ly").alias("y"))
         .agg(F.sum("rw").alias("_within"))
     )
