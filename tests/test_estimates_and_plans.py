@@ -1,14 +1,18 @@
 """Approximate answers against exact ones, and the shape of the physical plans."""
 
+import os
+
 import pytest
 
 from spacetile.operators.hotcells import clip_to_cube
 from spacetile.plans import landmarks, sql_jobs, trips, zones
 
 
-@pytest.mark.parametrize("folder", ["sf001", "sf01"])
-def test_pair_estimate_within_five_percent(spark, request, folder):
-    d = request.getfixturevalue(folder)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_pair_estimate_within_five_percent(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables")
     exact = trips.run_trip_pair_count(spark, d).first()["pairs"]
     est = trips.run_trip_pair_count_estimate(spark, d).first()["pairs_estimate"]
     assert abs(est - exact) <= 0.05 * exact

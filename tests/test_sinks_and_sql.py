@@ -142,9 +142,13 @@ def _brute_batch(folder):
     return out
 
 
-def test_batch_matches_brute_force(spark, sf001, scratch):
-    want = _brute_batch(sf001)
-    got = batch.save_spatial_query_batch(spark, sf001, scratch).collect()
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_batch_matches_brute_force(spark, data_root, scratch, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} tables")
+    want = _brute_batch(folder)
+    got = batch.save_spatial_query_batch(spark, folder, scratch).collect()
     assert len(got) == len(want)
     for r in got:
         assert r.result_count == want[r.request_id], r
