@@ -35,6 +35,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_ROWS_PER_TASK = 1_000_000
 # Seed of the salt assignment, fixed so a recomputed task salts identically.
 SALT_SEED = 7
+# A side split into more partitions than this is taken to be large without
+# counting it, so the size check never costs a full pass over a large input.
+SIZE_CHECK_MAX_PARTITIONS = 512
 
 
 # Coordinates are clamped to this magnitude before tiling, so that absurd but
@@ -62,9 +65,11 @@ def is_finite(c: Column) -> Column:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame | None:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None.
 
-    The count runs one job over ``df``, which callers only pass for the side
-    they expect to be the smaller one.
+    The count runs one job over ``df``; a ``df`` of more than
+    ``SIZE_CHECK_MAX_PARTITIONS`` partitions is treated as large without one.
     """
+    if df.rdd.getNumPartitions() > SIZE_CHECK_MAX_PARTITIONS:
+        return None
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else None
 
