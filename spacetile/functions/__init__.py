@@ -1,0 +1 @@
+"""Column expressions: text parsing, spatial predicates, space-time cells and SQL functions."""

@@ -107,7 +107,6 @@ def run_clip_to_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _IN_CUBE = "cell_x BETWEEN -7450 AND -7370 AND cell_y BETWEEN 4050 AND 4090 AND cell_z BETWEEN 1 AND 31"
-_IN_DOY_CUBE = "cell_x BETWEEN -7450 AND -7370 AND cell_y BETWEEN 4050 AND 4090 AND cell_z BETWEEN 1 AND 366"
 
 CUBE_TRIP_CELLS_SQL = f"""
 WITH {q.trips_cte()}, {q.cells_cte()}

@@ -1,0 +1 @@
+"""Reading raw tables and text files, and writing results."""
