@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetile.functions.cells import NYC_CUBE, Cube, cell_index, time_step
+from spacetile.sources.tables import materialize
 
 CELL_COLS = ["cell_x", "cell_y", "cell_z"]
 # Default number of hot cells reported.
@@ -169,14 +170,10 @@ def materialize_counts(counts: DataFrame) -> DataFrame:
     """Write the per-cell counts once to the session's checkpoint folder.
 
     The counts feed both the neighbourhood sums and the cube statistics; read
-    back from the checkpoint, the trip scan behind them runs once, and the
-    lineage is cut, so a lost executor never forces the trip scan to rerun.
-    The counts are bounded by the cube size.  Without a checkpoint folder the
-    plan is kept as it is.
+    back from the checkpoint, the trip scan behind them runs once.  They are
+    bounded by the cube size.
     """
-    if counts.isStreaming or counts.sparkSession.sparkContext.getCheckpointDir() is None:
-        return counts
-    return counts.checkpoint(eager=True)
+    return materialize(counts)
 
 
 def getis_ord(

@@ -38,3 +38,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate once to the session's checkpoint folder and read it back.
+
+    Used for results that several later steps read (per-cell counts, parsed
+    request batches): the work behind them then runs once, and the lineage is
+    cut, so a lost executor never forces it to rerun.  Without a checkpoint
+    folder, or for a stream, the plan is returned as it is.
+    """
+    if df.isStreaming or df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
