@@ -16,8 +16,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if session.sparkContext.getCheckpointDir() is None:
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        session.sparkContext.setCheckpointDir(folder)
+        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
