@@ -55,3 +55,21 @@ def test_trip_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(trips.run_trip_range_query(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan and all("fare_amount" not in line and "vendor_id" not in line for line in scan)
+
+
+def test_query_bounds_reach_the_scan_of_a_typed_table(spark, sf001, scratch):
+    from spacetile.operators.queries import distance_query, range_query
+
+    out = os.path.join(scratch, "typed_points")
+    landmarks.save_points(spark, sf001, out)
+    typed = spark.read.parquet(out)
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        for df in (range_query(typed, "-95.0,37.0,-94.5,37.5"), distance_query(typed, -94.88, 37.22, 0.05)):
+            pushed = [line.split("PushedFilters:")[1] for line in _plan(df).splitlines() if "PushedFilters" in line]
+            assert pushed
+            for bound in ("GreaterThanOrEqual(x,", "LessThanOrEqual(x,", "GreaterThanOrEqual(y,", "LessThanOrEqual(y,"):
+                assert bound in pushed[0]
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
