@@ -101,6 +101,7 @@ def range_join(
     tile: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    plain: bool = False,
 ) -> DataFrame:
     """Every (rectangle row, point row) pair where the rectangle contains the point.
 
@@ -113,6 +114,8 @@ def range_join(
     level in use within one pass, and one equi-join on ``(level, tile)``
     follows.  The rectangle tiles are broadcast when their count is bounded by
     ``broadcast_rows``; otherwise both sides shuffle and hot tiles are salted.
+    ``plain=True`` shuffles without salting, which saves the pass that counts
+    points per tile and leaves oversized partitions to adaptive execution.
     """
     x1, y1, x2, y2 = rect_cols
     px, py = point_cols
@@ -160,6 +163,8 @@ def range_join(
     # Each rectangle covers at most (MAX_SPAN + 1)^2 tiles at its level.
     if stats["n"] * (MAX_SPAN + 1) ** 2 <= broadcast_rows:
         joined = pt_tiles.join(F.broadcast(rect_tiles), keys, "inner").where(exact)
+    elif plain:
+        joined = pt_tiles.join(rect_tiles, keys, "inner").where(exact)
     else:
         joined = salted_join(pt_tiles, rect_tiles, keys, rows_per_task=rows_per_task, condition=exact)
     return joined.select(*rects.columns, *points.columns)

@@ -56,12 +56,12 @@ def _brute_range(rects, pts):
 
 
 @pytest.mark.parametrize("tile", [None, 0.01, 0.05, 0.3])
-@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
-def test_range_join_matches_all_pairs(spark, tile, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows, plain", [(2_000_000, False), (0, False), (0, True)])
+def test_range_join_matches_all_pairs(spark, tile, broadcast_rows, plain):
     pts, rects = _points(300, 1), _rects(60, 2)
     p = spark.createDataFrame(pts, "pid int, x double, y double")
     r = spark.createDataFrame(rects, "rid int, x1 double, y1 double, x2 double, y2 double")
-    got = range_join(r, p, tile=tile, broadcast_rows=broadcast_rows, rows_per_task=5)
+    got = range_join(r, p, tile=tile, broadcast_rows=broadcast_rows, rows_per_task=5, plain=plain)
     assert sorted((row["rid"], row["pid"]) for row in got.select("rid", "pid").collect()) == _brute_range(rects, pts)
 
 
