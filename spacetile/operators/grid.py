@@ -20,6 +20,11 @@ Two things decide whether such a join scales:
   ``rows_per_task`` get a fan-out, their rows are spread over that many salt
   values at random, and the other side's rows for those tiles are copied once
   per salt value.  Every pair still meets exactly once.
+
+Where rows per tile are bounded anyway (joins of distinct positions), or the
+extra counting pass is not wanted, a *plain* tile join skips both steps and
+leaves broadcasting and the splitting of oversized partitions to adaptive
+execution, which decides from measured sizes at run time.
 """
 
 from __future__ import annotations
