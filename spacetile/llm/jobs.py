@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetile.llm import grade_model, merge_replay, packing, risk_rules, toxicity
+from spacetile.llm import archive, grade_model, main_text, merge_replay, packing, risk_rules, toxicity
 from spacetile.llm.texts import in_fold
+from spacetile.sources.shared import new_shared_path
 from spacetile.sources.tables import table_path
 
 
@@ -63,3 +64,15 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     machine = toxicity.fit_on_documents(docs, read(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, machine).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives to the shared folder, and list the records read back."""
+    archives = new_shared_path(spark, "archives")
+    archive.write_archives(read(spark, folder, "pages"), archives)
+    return archive.read_archives(spark, archives).drop("payload", "url")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(read(spark, folder, "pages"))
