@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetile.llm import archive, grade_model, main_text, merge_replay, packing, risk_rules, toxicity
+from spacetile.llm import (
+    archive, grade_model, main_text, merge_replay, neighbours, packing, risk_rules, toxicity,
+)
 from spacetile.llm.texts import in_fold
 from spacetile.sources.shared import new_shared_path
 from spacetile.sources.tables import table_path
@@ -76,3 +78,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract_main_text(read(spark, folder, "pages"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
