@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetile.llm import (
-    archive, grade_model, main_text, merge_replay, neighbours, packing, risk_rules, toxicity,
+    archive, grade_model, main_text, merge_replay, neighbours, packing, path_join, risk_rules, toxicity,
 )
 from spacetile.llm.texts import in_fold
 from spacetile.sources.shared import new_shared_path
@@ -83,3 +83,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     return neighbours.nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of similar documents of every document."""
+    return path_join.near_duplicates(read(spark, folder, "documents"))
