@@ -136,28 +136,34 @@ def fit_on_documents(docs: DataFrame, ratings: DataFrame, *, fit_rows: int = FIT
                       np.array([levels[r.grade] for r in rows], int))
 
 
-def with_grades(docs: DataFrame, model: GradeModel, *, usable: int = 1, threshold: float = 0.5) -> DataFrame:
-    """``docs`` with its own columns, then ``expected_grade``, ``p_usable`` and ``kept``.
+def with_grades(
+    docs: DataFrame, model: GradeModel, *, carried: str = "doc_id", usable: int = 1, threshold: float = 0.5
+) -> DataFrame:
+    """The column ``carried`` of every row, then ``expected_grade``, ``p_usable`` and ``kept``.
 
     ``p_usable`` is the chance of grade ``usable`` or better, and rows with at
     least ``threshold`` are kept.  The whole text counts; null and empty texts
-    are scored as texts without words.  Columns of these three names are replaced.
+    are scored as texts without words, and repeated rows are each returned.
     """
-    added = ["expected_grade", "p_usable", "kept"]
-    docs = docs.drop(*added)
-    schema = (StructType(list(docs.schema.fields)).add("expected_grade", "double").add("p_usable", "double")
+    rows = docs.select(carried, "text")
+    schema = (StructType([rows.schema[0]]).add("expected_grade", "double").add("p_usable", "double")
               .add("kept", "boolean"))
-    text_at = docs.columns.index("text")
     shipped = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, hasher = GradeModel(*shipped.value), ShapeHasher()
         for batch in batches:
-            found = [hasher.features(t or "") for t in batch.column(text_at).to_pylist()]
+            found = [hasher.features(t or "") for t in batch.column(1).to_pylist()]
             chances = own.at_least(np.array([float(own.weights[b] @ v) for b, v in found]))
             tail = chances[:, min(usable, chances.shape[1]) - 1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(chances.sum(1)), pa.array(tail), pa.array(tail >= threshold)],
-                names=[*batch.schema.names, *added])
+                [batch.column(0), pa.array(chances.sum(1)), pa.array(tail), pa.array(tail >= threshold)],
+                names=[carried, "expected_grade", "p_usable", "kept"])
+
+    return rows.mapInArrow(grade, schema)
+
 
-    return docs.mapInArrow(grade, schema)
+def keep_usable(docs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a model fitted on ``ratings(doc_id, grade)`` keeps, with all their columns."""
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    return with_grades(whole, fit_on_documents(docs, ratings), carried="row").where("kept").select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetile.llm import (
-    archive, grade_model, main_text, merge_replay, neighbours, packing, path_join, risk_rules, toxicity,
+    archive, bit_mixing, grade_model, main_text, merge_replay, neighbours, packing, path_join, risk_rules, toxicity,
 )
 from spacetile.llm.texts import in_fold
 from spacetile.sources.shared import new_shared_path
@@ -38,7 +38,7 @@ def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document and the chance that it is well written."""
     docs = read(spark, folder, "documents")
     model = grade_model.fit_on_documents(docs, graded(read(spark, folder, "labels")))
-    return grade_model.with_grades(docs.select("doc_id", "text"), model).drop("text")
+    return grade_model.with_grades(docs, model)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,8 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of similar documents of every document."""
     return path_join.near_duplicates(read(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learnt from six sevenths of them."""
+    return bit_mixing.score_texts(read(spark, folder, "documents"), in_fold("doc_id", 7, 2))

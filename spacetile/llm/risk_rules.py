@@ -17,8 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spacetile.llm.texts import batch_of
 from spacetile.sources.shared import stage_table
 
 SYMBOLS = "#*$%&|<>"
@@ -58,18 +58,22 @@ def text_counts(text: str) -> tuple[int, ...]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated, upper, len(lines)
 
 
-def with_text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and the ``COUNTS`` of every row of ``docs(doc_id, lang, text)``; null texts are empty."""
-    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), *[(c, pa.int64()) for c in COUNTS]])
+def with_text_counts(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """The columns ``carried`` and ``lang`` of every row, and the ``COUNTS`` of its ``text``; null texts are empty."""
+    rows = docs.select(carried, "lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_counts(t or "") for t in batch.column(2).to_pylist()]
-            if rows:
-                yield batch_of(schema, [batch.column(0), batch.column(1), *zip(*rows, strict=True)])
+            counts = [text_counts(t or "") for t in batch.column(2).to_pylist()]
+            if counts:
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:2], *[pa.array(c, pa.int64()) for c in zip(*counts, strict=True)]],
+                    names=[carried, "lang", *COUNTS])
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        count, ", ".join(["doc_id long", "lang string", *[f"{c} long" for c in COUNTS]]))
+    schema = StructType(list(rows.schema.fields[:2]))
+    for name in COUNTS:
+        schema = schema.add(name, "long")
+    return rows.mapInArrow(count, schema)
 
 
 def base_failed() -> Column:
@@ -173,3 +177,13 @@ def judge(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
         within &= F.ceil(rate * STEPS) <= F.round(F.coalesce(F.col(f"max_{name}"), F.lit(1.0)) * STEPS)
     return (counts.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left").drop("of_lang")
             .withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & within))
+
+
+def keep_good(
+    docs: DataFrame, labels: DataFrame, *, false_rejection: float = 0.05, error: float = 0.05
+) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns; thresholds come from ``labels``."""
+    cutoffs = stage_table(
+        safe_cutoffs(with_text_counts(docs), labels, false_rejection=false_rejection, error=error), "cutoffs")
+    whole = docs.select(F.struct("*").alias("row"), "lang", "text")
+    return judge(with_text_counts(whole, "row"), cutoffs).where("kept").select("row.*")
