@@ -10,9 +10,11 @@ cut at the sequence length.  So only the last sequence of all needs padding.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,9 @@ from spacetile.llm.texts import batch_of
 from spacetile.sources.shared import stage_table
 
 # Words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
+# A character that stands between words given to the tokenizer together.
+MARK = b"\x01"
 # Sequence numbers: a task's number and a count within it; above them, those of the merged leftovers.
 TASK_SHIFT = 32
 MERGED = 1 << 60
@@ -34,8 +38,9 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins characters across ASCII white space.
+    """Token ids of texts by a tokenizer that lowers case and never joins characters across ASCII white space.
 
+    It must also cut between an ASCII letter or digit and a full stop or comma.
     Each distinct word goes through the tokenizer once and is remembered.
     """
 
@@ -43,23 +48,41 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[bytes, bytes] = {}
+        (self.mark,) = np.frombuffer(self._ids(MARK), "<u4")
+
+    def _ids(self, text: bytes) -> bytes:
+        (code,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids, as little-endian unsigned 32-bit numbers."""
-        words = [text.encode().split() for text in texts]  # bytes.split() cuts at ASCII white space only
+        # Both methods of bytes know ASCII only; the tokenizer does the rest.
+        words = [text.encode().lower().split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for i in range(0, len(new), 20_000):
-            some = new[i:i + 20_000]
-            codes = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            for word, code in zip(some, codes, strict=True):
-                self.known[word] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join([self.known[w] for w in own]) for own in words]
+        known = self.known
+        new = set().union(*words).difference(known)
+        ended = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+        new.difference_update(ended)
+        new.update({w[:-1] for w in ended}.difference(known), {b".", b","}.difference(known))
+        odd = [w for w in new if MARK in w]
+        for word in odd:
+            known[word] = self._ids(word)
+        plain = list(new.difference(odd))
+        # Many words at a time, with a mark between them that is a token of its own.
+        for i in range(0, len(plain), 1000):
+            part = plain[i:i + 1000]
+            codes = self._ids(b" %b " % MARK + (b" %b " % MARK).join(part))
+            ends = np.append(np.flatnonzero(np.frombuffer(codes, "<u4") == self.mark), len(codes) // 4) * 4
+            known.update(zip(part, [codes[a + 4:b] for a, b in pairwise(ends.tolist())], strict=True))
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1:]]
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     return WordTokenizer(definition)
 
 
