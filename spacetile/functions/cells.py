@@ -64,6 +64,11 @@ NYC_CUBE = Cube()
 NYC_DAY_OF_YEAR_CUBE = Cube(z_lo=DAY_OF_YEAR_RANGE[0], z_hi=DAY_OF_YEAR_RANGE[1])
 
 
+def exact_product(a: Column, b: Column) -> Column:
+    """Product of two counts as a decimal, exact where a bigint would overflow."""
+    return a.cast("decimal(19,0)") * b.cast("decimal(18,0)")
+
+
 def cell_index(coord: Column | str, step: float = CELL_STEP) -> Column:
     """``floor(coord / step)`` in double arithmetic, as an int."""
     c = F.col(coord) if isinstance(coord, str) else coord

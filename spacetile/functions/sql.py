@@ -8,15 +8,17 @@
 * ``ST_Within(point_a, point_b, d)``: true when the two point texts are at
   planar distance ``<= d``.  (It is a distance test, not the OGC relation of
   that name.)
+* ``CalculateX(point)``, ``CalculateY(point)`` and ``CalculateZ(time)``: the
+  space-time cell of a point text, in parentheses or not, and of a time text.
 * ``ST_PointTile(point, t)``, ``ST_NearTiles(point, d, t)``,
-  ``ST_RectTiles(rectangle, t)``, ``ST_RectTileCount(rectangle, t)`` and
+  ``ST_RectTiles(rectangle, t)`` and
   ``ST_RectLevel(rectangle, t)``: tile keys that turn spatial joins into
   equi-joins, so Spark plans a hash join instead of a nested loop (see
   :data:`SPATIAL_SQL_QUERIES`).
 
 Text is parsed with the rules of :mod:`spacetile.functions.parsing`; null or
 unusable text makes the predicates false.  All functions are SQL expressions,
-so they run in generated code with no Python worker, in ``WHERE`` clauses and
+so they need no Python worker, in ``WHERE`` clauses and
 ``JOIN ... ON`` conditions alike.  Parsed values are bound once per call
 through a one-element ``aggregate``, so each text is parsed once.
 """
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from spacetile.functions.cells import CELL_STEP
 from spacetile.functions.parsing import DECIMAL_CHARS
 from spacetile.operators.grid import COORD_LIMIT
 from spacetile.operators.joins import LEVEL_FACTOR, MAX_LEVEL, MAX_SPAN, PAD_ABS, PAD_REL
@@ -85,13 +88,6 @@ RETURN aggregate(array(st_fields(r, 4)), CAST(NULL AS ARRAY<STRUCT<tx: BIGINT, t
       sequence({_tile('least(a[0], a[2])')}, {_tile('greatest(a[0], a[2])')}),
       i -> transform(sequence({_tile('least(a[1], a[3])')}, {_tile('greatest(a[1], a[3])')}),
                      j -> named_struct('tx', i, 'ty', j)))) END)
-"""
-    rect_count = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION ST_RectTileCount(r STRING, t DOUBLE) RETURNS BIGINT
-RETURN aggregate(array(st_fields(r, 4)), CAST(NULL AS BIGINT),
-  (acc, a) -> CASE WHEN a IS NOT NULL THEN
-      ({_tile('greatest(a[0], a[2])')} - {_tile('least(a[0], a[2])')} + 1)
-    * ({_tile('greatest(a[1], a[3])')} - {_tile('least(a[1], a[3])')} + 1) END)
 """
     rect_level = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION ST_RectLevel(r STRING, t DOUBLE) RETURNS INT
@@ -99,7 +95,15 @@ RETURN aggregate(array(st_fields(r, 4)), CAST(NULL AS INT),
   (acc, a) -> CASE WHEN a IS NOT NULL THEN least({MAX_LEVEL}, greatest(0, coalesce(CAST(ceil(log({LEVEL_FACTOR}D,
       greatest(abs(a[2] - a[0]), abs(a[3] - a[1])) / ({MAX_SPAN - 1}D * t))) AS INT), 0))) END)
 """
-    return [parse, contains, within, point_tile, near_tiles, rect_tiles, rect_count, rect_level]
+    cells = [f"""
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(p STRING) RETURNS INT
+RETURN try_cast(floor(st_fields(btrim(p, '() '), 2)[{field}] / {CELL_STEP}D) AS INT)
+""" for field, name in enumerate(("CalculateX", "CalculateY"))]
+    day = """
+CREATE OR REPLACE TEMPORARY FUNCTION CalculateZ(t STRING) RETURNS INT
+RETURN dayofmonth(try_cast(t AS TIMESTAMP_NTZ))
+"""
+    return [parse, contains, within, point_tile, near_tiles, rect_tiles, rect_level, *cells, day]
 
 
 def register_spatial_sql(spark: SparkSession) -> None:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spacetile.functions.cells import exact_product
 from spacetile.operators.joins import distance_join, weighted_positions
 
 # Relative standard deviation asked of the HyperLogLog++ sketch.
@@ -36,14 +37,14 @@ def distinct_squares_estimate(cells: DataFrame, by: str = "cell_z") -> DataFrame
 def pair_count_estimate(points: DataFrame, d: float, x: str = "x", y: str = "y") -> DataFrame:
     """One row, ``pairs_estimate``: ordered self pairs within ``d``, self pairs included."""
     pos = weighted_positions(points, x, y)
-    same = pos.agg(F.coalesce(F.sum(F.col("w") * F.col("w")), F.lit(0)).cast("double").alias("same"))
+    same = pos.agg(F.coalesce(F.sum(exact_product(F.col("w"), F.col("w"))), F.lit(0)).cast("double").alias("same"))
     frac = PAIR_SAMPLE_PER_MILLE / 1000.0
     pick = F.pmod(F.xxhash64(F.col("x"), F.col("y"), F.lit(PAIR_SAMPLE_SEED)), F.lit(1000)) < PAIR_SAMPLE_PER_MILLE
     left = pos.where(pick).toDF("lx", "ly", "lw")
     right = pos.toDF("rx", "ry", "rw")
     near = distance_join(left, right, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"), plain=True)
     cross = near.where(~((F.col("lx") == F.col("rx")) & (F.col("ly") == F.col("ry")))).agg(
-        F.coalesce(F.sum(F.col("lw") * F.col("rw")), F.lit(0)).cast("double").alias("cross")
+        F.coalesce(F.sum(exact_product(F.col("lw"), F.col("rw"))), F.lit(0)).cast("double").alias("cross")
     )
     return same.join(cross, how="inner").select(
         (F.col("same") + F.col("cross") / F.lit(frac)).alias("pairs_estimate")

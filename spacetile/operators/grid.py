@@ -18,7 +18,7 @@ Two things decide whether such a join scales:
   hold a large share of all rows in one tile.  Before a shuffled join the large
   side's rows per tile are counted (a map-side-combined aggregate), tiles above
   ``rows_per_task`` get a fan-out, their rows are spread over that many salt
-  values at random, and the other side's rows for those tiles are copied once
+  values by a hash of the row, and the other side's rows for those tiles are copied once
   per salt value.  Every pair still meets exactly once.
 
 Where rows per tile are bounded anyway (joins of distinct positions), or the
@@ -38,11 +38,6 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 # Rows of one join key that one task is expected to handle comfortably; keys
 # above it are split over several tasks.
 DEFAULT_ROWS_PER_TASK = 1_000_000
-# Seed of the salt assignment, fixed so a recomputed task salts identically.
-SALT_SEED = 7
-# A side split into more partitions than this is taken to be large without
-# counting it, so the size check never costs a full pass over a large input.
-SIZE_CHECK_MAX_PARTITIONS = 512
 
 
 # Coordinates are clamped to this magnitude before tiling, so that absurd but
@@ -70,13 +65,9 @@ def is_finite(c: Column) -> Column:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame | None:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None.
 
-    The count runs one job over ``df``; a ``df`` of more than
-    ``SIZE_CHECK_MAX_PARTITIONS`` partitions is treated as large without one.
+    The count is one job over ``df`` in which every task counts its own rows.
     """
-    if df.rdd.getNumPartitions() > SIZE_CHECK_MAX_PARTITIONS:
-        return None
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else None
+    return F.broadcast(df) if df.count() <= max_rows else None
 
 
 def salted_join(
@@ -92,7 +83,8 @@ def salted_join(
     ``condition``, if given, is an extra predicate over columns of both sides
     (their column names must not clash apart from ``keys``).  The list of hot
     keys has at most ``rows(big) / rows_per_task`` entries, which bounds the
-    broadcast used to attach it.
+    broadcast used to attach it.  Salts depend on a row's values alone, so a task
+    that runs again salts its rows as before, in whatever order they come.
     """
     counts = big.groupBy(*keys).count()
     hot = (
@@ -103,7 +95,7 @@ def salted_join(
     salted_big = big.join(hot_b, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_fanout").isNull(), F.lit(0)).otherwise(
-            F.floor(F.rand(SALT_SEED) * F.col("_fanout")).cast("int")
+            F.pmod(F.xxhash64(*big.columns), F.col("_fanout")).cast("int")
         ),
     ).drop("_fanout")
     copied_small = small.join(hot_b, keys, "left").withColumn(

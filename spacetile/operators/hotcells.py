@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spacetile.functions.cells import NYC_CUBE, Cube, cell_index, time_step
+from spacetile.functions.cells import NYC_CUBE, Cube, cell_index, exact_product, time_step
 from spacetile.sources.tables import materialize
 
 CELL_COLS = ["cell_x", "cell_y", "cell_z"]
@@ -74,10 +74,11 @@ def cube_stats(counts: DataFrame, cube: Cube = NYC_CUBE, by: list[str] | None =
     v = F.col("pickups")
     agg = counts.groupBy(*by).agg(
         F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum(v * v), F.lit(0)).cast("bigint").alias("_sumsq"),
+        # A busy cell's square outgrows a bigint long before its count does.
+        F.coalesce(F.sum(exact_product(v, v)), F.lit(0)).cast("double").alias("_sumsq"),
     )
     mean = F.col("total").cast("double") / F.lit(float(n))
-    var = F.col("_sumsq").cast("double") / F.lit(float(n)) - mean * mean
+    var = F.col("_sumsq") / F.lit(float(n)) - mean * mean
     return agg.select(
         *by,
         F.lit(n).cast("bigint").alias("n_cells"),

@@ -19,7 +19,6 @@ def spark():
     if session.sparkContext.getCheckpointDir() is None:
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

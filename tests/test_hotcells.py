@@ -80,3 +80,11 @@ def test_months_score_separately(spark, sf001):
     for ym in months:
         ranks = [r.rank for r in by_month if (r.year, r.month) == ym]
         assert sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 50
+
+
+def test_very_busy_cell_does_not_overflow(spark):
+    counts = spark.createDataFrame([(-7400, 4070, 1, 4_000_000_000)], "cell_x int, cell_y int, cell_z int, pickups long")
+    row = cube_stats(counts).first()
+    mean = 4e9 / row.n_cells
+    assert row.mean == pytest.approx(mean)
+    assert row.std == pytest.approx((16e18 / row.n_cells - mean**2) ** 0.5)

@@ -163,3 +163,12 @@ def test_zone_analysis_file(spark, sf001, scratch):
     zones.save_hot_zone_analysis(spark, sf001, out)
     rows = zones.run_hot_zone_analysis(spark, sf001).collect()
     assert _lines(out) == [f'"{r.rectangle}",{r["count"]}' for r in sorted(rows, key=lambda r: r.rectangle.encode())]
+
+
+def test_cell_functions_in_sql(spark):
+    register_spatial_sql(spark)
+    rows = spark.createDataFrame(
+        [("(-73.985,40.73)", "2009-01-15 13:05:00", -7399, 4072, 15), ("-74.04,40.51", "2009-02-30 10:00:00", -7405, 4050, None),
+         ("(abc,1)", None, None, None, None)], "p string, t string, x int, y int, z int")
+    for r in rows.selectExpr("*", "CalculateX(p) AS gx", "CalculateY(p) AS gy", "CalculateZ(t) AS gz").collect():
+        assert (r.gx, r.gy, r.gz) == (r.x, r.y, r.z)
