@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from spacetile.functions.cells import CELL_STEP
-from spacetile.functions.parsing import DECIMAL_CHARS
+from spacetile.functions.parsing import DECIMAL_CHARS, TIMESTAMP_PATTERN
 from spacetile.operators.grid import COORD_LIMIT
 from spacetile.operators.joins import LEVEL_FACTOR, MAX_LEVEL, MAX_SPAN, PAD_ABS, PAD_REL
 
@@ -97,11 +97,12 @@ RETURN aggregate(array(st_fields(r, 4)), CAST(NULL AS INT),
 """
     cells = [f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(p STRING) RETURNS INT
-RETURN try_cast(floor(st_fields(btrim(p, '() '), 2)[{field}] / {CELL_STEP}D) AS INT)
+RETURN try_cast(floor(st_fields(translate(p, '()', ''), 2)[{field}] / {CELL_STEP}D) AS INT)
 """ for field, name in enumerate(("CalculateX", "CalculateY"))]
-    day = """
+    day = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION CalculateZ(t STRING) RETURNS INT
-RETURN dayofmonth(try_cast(t AS TIMESTAMP_NTZ))
+RETURN CASE WHEN btrim(t, {_WHITE}) RLIKE r'{TIMESTAMP_PATTERN}'
+            THEN dayofmonth(try_cast(btrim(t, {_WHITE}) AS TIMESTAMP_NTZ)) END
 """
     return [parse, contains, within, point_tile, near_tiles, rect_tiles, rect_level, *cells, day]
 

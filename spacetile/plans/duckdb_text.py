@@ -84,6 +84,15 @@ def trips_cte() -> str:
     )
 
 
+def trip_ends_cte() -> str:
+    """Trips with the typed time and position of both ends beside their raw columns."""
+    columns = []
+    for end in ("pickup", "dropoff"):
+        x, y = point_fields(f"replace(replace({end}_point, '(', ''), ')', '')")
+        columns.append(f"{pickup_time(f'{end}_datetime')} AS {end}_ts, {x} AS {end}_x, {y} AS {end}_y")
+    return f"te AS (SELECT *, {', '.join(columns)} FROM taxi_trips)"
+
+
 def trip_points_cte() -> str:
     x, y = point_fields("replace(replace(pickup_point, '(', ''), ')', '')")
     return f"tp AS (SELECT trip_id, pickup_point, {x} AS x, {y} AS y FROM taxi_trips)"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spacetile.operators.joins import distance_join, distance_pair_count, range_join, range_pair_count, weighted_positions
 from spacetile.operators.grid import salted_join
+from spacetile.operators.nearest import nearest
 from spacetile.operators.queries import distance_query, range_query
 from spacetile.plans import duckdb_text as q
 from spacetile.sources.loaders import load_points, load_rectangles
@@ -202,6 +203,24 @@ GROUP BY a.point_id
 """
 
 
+def run_landmark_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest transit stop of every landmark, and its distance in degrees."""
+    marks = landmark_points(spark, data_dir, "landmark").select("point_id", "x", "y")
+    stops = landmark_points(spark, data_dir, "transit_stop").select("x", "y", F.col("point_id").alias("target_id"))
+    found = nearest(marks, stops).withColumnRenamed("target_id", "stop_id")
+    return marks.join(found, ["x", "y"], "left").select("point_id", "stop_id", "distance")
+
+
+NEAREST_STOP_SQL = f"""
+WITH {q.landmark_points_cte()},
+d AS (SELECT a.point_id, b.point_id AS stop_id, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+      FROM lm a LEFT JOIN lm b ON b.layer = 'transit_stop' AND b.x IS NOT NULL AND a.x IS NOT NULL
+      WHERE a.layer = 'landmark')
+SELECT point_id, stop_id, distance FROM d
+QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, stop_id) = 1
+"""
+
+
 def save_points(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed landmark point table."""
     write_table(run_load_points(spark, data_dir), out_dir)

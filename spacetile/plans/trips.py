@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetile.functions.cells import NYC_CUBE, NYC_DAY_OF_YEAR_CUBE
+from spacetile.functions.cells import NYC_CUBE, NYC_DAY_OF_YEAR_CUBE, Cube
 from spacetile.operators.estimates import distinct_squares_estimate, pair_count_estimate
 from spacetile.operators.hotcells import (
     CELL_COLS,
@@ -21,11 +21,13 @@ from spacetile.operators.hotcells import (
     cube_stats,
     getis_ord,
     hot_cells,
+    materialize_counts,
     neighborhood_sums,
 )
 from spacetile.operators.joins import distance_pair_count
 from spacetile.operators.quality import defect_summary
 from spacetile.operators.queries import distance_query, range_query
+from spacetile.operators.regions import hot_regions
 from spacetile.plans import duckdb_text as q
 from spacetile.sources.loaders import load_trips
 from spacetile.sources.sinks import write_ordered_csv, write_table
@@ -234,6 +236,28 @@ def run_hot_cells_by_month(spark: SparkSession, data_dir: str, k: int = TOP_CELL
     return hot_cells(getis_ord(counts, NYC_CUBE, by), k, by)
 
 
+def run_hot_cells_rolling_week(spark: SparkSession, data_dir: str, k: int = TOP_CELLS, days: int = 7) -> DataFrame:
+    """Top ``k`` cells of every window of ``days`` days within the year, each scored on its own.
+
+    Trips are counted per cell once; each count then joins the windows that
+    cover its day, as a step from the window's first day.
+    """
+    last_start = NYC_DAY_OF_YEAR_CUBE.z_hi - days + 1
+    day = F.col("cell_z")
+    counts = materialize_counts(cell_counts(trip_cells(spark, data_dir, axis="day_of_year"), NYC_DAY_OF_YEAR_CUBE))
+    windows = counts.withColumn(
+        "first_day", F.explode(F.sequence(F.greatest(day - days + 1, F.lit(1)), F.least(day, F.lit(last_start))))
+    ).withColumn("cell_z", day - F.col("first_day"))
+    top = hot_cells(getis_ord(windows, Cube(z_lo=0, z_hi=days - 1), ["first_day"]), k, ["first_day"])
+    return top.withColumn("cell_z", F.col("cell_z") + F.col("first_day"))
+
+
+def run_hot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous regions of significantly hot cells, each reported once."""
+    counts = materialize_counts(cell_counts(trip_cells(spark, data_dir)))
+    return hot_regions(getis_ord(counts, materialize=False), counts)
+
+
 def run_trip_range_query(spark: SparkSession, data_dir: str, window: str = TRIP_WINDOW) -> DataFrame:
     return range_query(pickup_points(spark, data_dir), window)
 
