@@ -27,6 +27,8 @@ HASHED_TERMS = 1 << 20
 FIT_ROWS = 20_000
 KEPT_TERMS = 4096
 FACTORS = 8
+# Texts that one step of the fit learns from.
+BATCH_ROWS = 1000
 REMEMBERED_WORDS = 400_000
 
 _WORD = re.compile(r"[^\W_]+")
@@ -90,9 +92,12 @@ def telling_terms(rows: list[np.ndarray], labels: np.ndarray, most: int) -> np.n
 
 
 def fit_machine(rows: list[np.ndarray], labels: np.ndarray, *, steps: int = 300, rate: float = 0.05,
-                shrink: float = 1e-4, most: int = KEPT_TERMS) -> FactorizationMachine:
+                shrink: float = 1e-4, most: int = KEPT_TERMS, batch_rows: int = BATCH_ROWS) -> FactorizationMachine:
     """Fit on the hashed terms of each text by logistic loss.
 
+    Each step learns from one batch of about ``batch_rows`` texts; the batches
+    take turns, and the steps shorten towards the end.
+
     Both labels weigh alike, so a chance of one half separates them even where
     one is rare.
     """
@@ -104,16 +109,18 @@ def fit_machine(rows: list[np.ndarray], labels: np.ndarray, *, steps: int = 300,
         share = (positives + 1) / (len(labels) + 2)
         return FactorizationMachine(terms[:0], float(np.log(share / (1 - share))), theta["w"][:0], theta["v"][:0])
     found = [np.searchsorted(terms, r[np.isin(r, terms, assume_unique=True)]) for r in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(f) for f in found])
-    place = np.concatenate(found)
-    weight = np.where(labels == 1, 0.5 / positives, 0.5 / (len(labels) - positives))
+    turns = np.array_split(rng.permutation(len(rows)), -(-len(rows) // batch_rows))
+    batches = [(t, np.repeat(np.arange(len(t)), [len(found[i]) for i in t]), np.concatenate([found[i] for i in t]))
+               for t in turns]
+    weight = len(batches) * np.where(labels == 1, 0.5 / positives, 0.5 / (len(labels) - positives))
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in theta.items()}
     for step in range(1, steps + 1):
+        texts, owner, place = batches[step % len(batches)]
         own = theta["v"][place]
-        sums = np.stack([np.bincount(owner, own[:, f], len(rows)) for f in range(FACTORS)], 1)
-        squares = np.bincount(owner, (own**2).sum(1), len(rows))
-        score = theta["b"] + np.bincount(owner, theta["w"][place], len(rows)) + 0.5 * ((sums**2).sum(1) - squares)
-        error = weight * (1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels)
+        sums = np.stack([np.bincount(owner, own[:, f], len(texts)) for f in range(FACTORS)], 1)
+        squares = np.bincount(owner, (own**2).sum(1), len(texts))
+        score = theta["b"] + np.bincount(owner, theta["w"][place], len(texts)) + 0.5 * ((sums**2).sum(1) - squares)
+        error = weight[texts] * (1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels[texts])
         by_pair = error[owner][:, None] * (sums[owner] - own)
         slopes = {"b": error.sum()[None], "w": np.bincount(place, error[owner], len(terms)) + shrink * theta["w"],
                   "v": np.stack([np.bincount(place, by_pair[:, f], len(terms)) for f in range(FACTORS)], 1)
@@ -122,7 +129,7 @@ def fit_machine(rows: list[np.ndarray], labels: np.ndarray, *, steps: int = 300,
             first, second = moments[k]
             first += 0.1 * (slope - first)
             second += 0.01 * (slope**2 - second)
-            theta[k] -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+            theta[k] -= rate * min(1, 2 * (1 - step / (steps + 1))) * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return FactorizationMachine(terms, float(theta["b"][0]), theta["w"], theta["v"])
 
 
