@@ -116,28 +116,28 @@ def register_spatial_sql(spark: SparkSession) -> None:
 # Tile side, in degrees, of the SQL range join at level 0.
 SQL_RANGE_TILE = 0.1
 
-# The four query shapes over the views ``landmarks`` and ``zip_areas``.  (SQL
+# The four query shapes, with ``{landmarks}`` and ``{zip_areas}`` for the tables.  (SQL
 # functions may not appear inside a generator, so tile arrays are computed in a
 # column first and then exploded.)  The joins pair tile keys first; each pair
 # then meets in exactly one tile, because one side has exactly one tile per
 # row (per level).  In the range join each rectangle is tiled at its own level,
 # where it covers only a few tiles, and each point once per level in use.
 SPATIAL_SQL_QUERIES = {
-    "range": "SELECT count(*) FROM landmarks WHERE ST_Contains('-95.0,37.0,-94.5,37.5', location)",
+    "range": "SELECT count(*) FROM {landmarks} WHERE ST_Contains('-95.0,37.0,-94.5,37.5', location)",
     "range_join": f"""
-WITH z AS (SELECT boundary, ST_RectLevel(boundary, {SQL_RANGE_TILE}) AS lv FROM zip_areas),
+WITH z AS (SELECT boundary, ST_RectLevel(boundary, {SQL_RANGE_TILE}) AS lv FROM {{zip_areas}}),
 zl AS (SELECT boundary, lv, ST_RectTiles(boundary, {SQL_RANGE_TILE} * pow({LEVEL_FACTOR}, lv)) AS tiles
        FROM z WHERE lv IS NOT NULL),
 zt AS (SELECT boundary, lv, tile FROM zl LATERAL VIEW explode(tiles) e AS tile),
-pl AS (SELECT location, lv FROM landmarks
+pl AS (SELECT location, lv FROM {{landmarks}}
        LATERAL VIEW explode(sequence(0, (SELECT coalesce(max(lv), 0) FROM z))) e AS lv),
 pt AS (SELECT location, lv, ST_PointTile(location, {SQL_RANGE_TILE} * pow({LEVEL_FACTOR}, lv)) AS tile FROM pl)
 SELECT count(*) FROM zt JOIN pt ON zt.lv = pt.lv AND zt.tile = pt.tile AND ST_Contains(zt.boundary, pt.location)
 """,
-    "distance": "SELECT count(*) FROM landmarks WHERE ST_Within(location, '-94.88,37.22', 0.05)",
+    "distance": "SELECT count(*) FROM {landmarks} WHERE ST_Within(location, '-94.88,37.22', 0.05)",
     "distance_join": """
-WITH a AS (SELECT location, ST_PointTile(location, 0.02) AS tile FROM landmarks),
-bt AS (SELECT location, ST_NearTiles(location, 0.01, 0.02) AS tiles FROM landmarks),
+WITH a AS (SELECT location, ST_PointTile(location, 0.02) AS tile FROM {landmarks}),
+bt AS (SELECT location, ST_NearTiles(location, 0.01, 0.02) AS tiles FROM {landmarks}),
 b AS (SELECT location, tile FROM bt LATERAL VIEW explode(tiles) e AS tile)
 SELECT count(*) FROM a JOIN b ON a.tile = b.tile AND ST_Within(a.location, b.location, 0.01)
 """,

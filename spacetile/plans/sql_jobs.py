@@ -15,15 +15,17 @@ from spacetile.sources.tables import LANDMARKS, ZIP_AREAS, read_table
 def run_spatial_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_name, count`` for the range, range-join, distance and distance-join SQL.
 
-    Registers the spatial SQL functions and the two tables as temporary views
-    of the session, then runs each statement; every count is a lazy
+    Registers the spatial SQL functions, then runs each statement over the two
+    tables; the session's own views stay as they are.  Every count is a lazy
     one-row DataFrame, and the four are unioned.
     """
     register_spatial_sql(spark)
-    read_table(spark, data_dir, LANDMARKS, spread=True).createOrReplaceTempView("landmarks")
-    read_table(spark, data_dir, ZIP_AREAS).createOrReplaceTempView("zip_areas")
+    tables = {
+        "landmarks": read_table(spark, data_dir, LANDMARKS, spread=True),
+        "zip_areas": read_table(spark, data_dir, ZIP_AREAS),
+    }
     parts = [
-        spark.sql(sql).select(F.lit(name).alias("query_name"), F.col(spark.sql(sql).columns[0]).cast("bigint").alias("count"))
+        spark.sql(sql, **tables).toDF("count").select(F.lit(name).alias("query_name"), F.col("count").cast("bigint"))
         for name, sql in SPATIAL_SQL_QUERIES.items()
     ]
     return reduce(DataFrame.unionByName, parts)
