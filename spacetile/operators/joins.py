@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spacetile.functions.cells import exact_product
 from spacetile.functions.predicates import can_contain, contains, within_distance
 from spacetile.operators.grid import (
     COORD_LIMIT,
@@ -58,6 +59,8 @@ FALLBACK_TILE = 0.01
 # that rounding in the exact test can never lose a boundary pair.
 PAD_REL = 1e-9
 PAD_ABS = 1e-9
+# Boxes to a distance, per axis, when pairs are counted and not listed.
+SPLITS = 8
 
 
 def _empty_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -88,6 +91,12 @@ def _max_level(max_extent: float | None, tile: float) -> int:
     return sum(1 for th in _level_thresholds(tile) if max_extent > th)
 
 
+def _levels_in_use(sizes: list[int], tile: float) -> list[int]:
+    """Levels that extents with these binary logarithms, rounded up, can have."""
+    return sorted({level for s in sizes
+                   for level in range(_max_level(2.0 ** (s - 1) * 0.999, tile), _max_level(2.0**s * 1.001, tile) + 1)})
+
+
 def _clamp(c: Column) -> Column:
     return F.least(F.greatest(c, F.lit(-COORD_LIMIT)), F.lit(COORD_LIMIT))
 
@@ -109,8 +118,8 @@ def range_join(
     must not share column names.  Null or non-finite geometry never matches.
 
     One small aggregate over the rectangles plans the join: their number, the
-    median of their larger side (the tile size, unless given) and their
-    largest extent (the highest level needed).  Points are then tiled at every
+    median of their larger side (the tile size, unless given) and the orders of
+    size they have (the levels needed).  Points are then tiled at every
     level in use within one pass, and one equi-join on ``(level, tile)``
     follows.  The rectangle tiles are broadcast when their count is bounded by
     ``broadcast_rows``; otherwise both sides shuffle and hot tiles are salted.
@@ -129,7 +138,8 @@ def range_join(
     stats = usable.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(extent, 0.5, 1000).alias("side"),
-        F.max(extent).alias("max_extent"),
+        # At most about 60 different values, from MIN_TILE to twice COORD_LIMIT.
+        F.collect_set(F.ceil(F.log2(F.greatest(extent, F.lit(MIN_TILE)))).cast("int")).alias("sizes"),
     ).first()
     if stats is None or stats["n"] == 0:
         return _empty_pairs(rects, points)
@@ -137,7 +147,7 @@ def range_join(
         side = stats["side"]
         tile = float(side) if side is not None and side > 0 else FALLBACK_TILE
     tile = max(float(tile), MIN_TILE)
-    top = _max_level(stats["max_extent"], tile)
+    levels = _levels_in_use(stats["sizes"], tile)
 
     def tile_size(level: Column) -> Column:
         return F.lit(tile) * F.pow(F.lit(float(LEVEL_FACTOR)), level)
@@ -152,10 +162,10 @@ def range_join(
         .withColumn("_ty", F.explode(F.sequence(tile_idx(ylo, size), tile_idx(yhi, size))))
     )
     pts = points.where(is_finite(F.col(px)) & is_finite(F.col(py)))
-    if top > 0:
-        pts = pts.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+    if len(levels) > 1:
+        pts = pts.withColumn("_level", F.explode(F.array(*map(F.lit, levels))))
     else:
-        pts = pts.withColumn("_level", F.lit(0))
+        pts = pts.withColumn("_level", F.lit(levels[0]))
     psize = tile_size(F.col("_level"))
     pt_tiles = pts.withColumns({"_tx": tile_idx(F.col(px), psize), "_ty": tile_idx(F.col(py), psize)})
     exact = contains(F.col(x1), F.col(y1), F.col(x2), F.col(y2), F.col(px), F.col(py))
@@ -228,22 +238,76 @@ def distance_pair_count(
     *,
     x: str = "x",
     y: str = "y",
-    tile: float | None = None,
 ) -> DataFrame:
     """One row, ``pairs``: ordered (left row, right row) pairs within ``d``.
 
     With ``right=None`` the left table is paired with itself, self pairs and
-    both orders included.  Rows at equal positions are counted by weight.
+    both orders included.  Rows at equal positions are counted by weight.  A
+    null, negative or infinite ``d`` gives 0.
+    """
+    d = float(d) if d is not None and 0 <= d < math.inf else None
+
+    def one_group(points: DataFrame) -> DataFrame:
+        return weighted_positions(points, x, y).select(F.lit(0).alias("group"), F.lit(d).cast("double").alias("d"), "x", "y", "w")
+
+    totals = pair_totals(one_group(left), one_group(left if right is None else right))
+    return totals.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"))
+
+
+def pair_totals(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``group, pairs``: weighted pairs of positions within the distance of their group.
+
+    Both sides have ``group``, ``d`` (one distance for each group), finite ``x``
+    and ``y``, and a weight ``w``.  Groups without pairs, and those whose ``d`` is null
+    or negative, are left out.
 
-    Both sides are distinct positions, so rows per tile are bounded by the
-    coordinates' precision however the rows cluster; the tile join is planned
-    plainly, in the same pass as the position aggregate.
+    Positions are first gathered into small boxes, ``SPLITS`` to a distance, and
+    boxes are paired.  Where all of two boxes lie within the distance, their weights are
+    multiplied; where none does, the pair is dropped.  Only boxes that the
+    distance cuts through have their positions compared.  A box with a single
+    position is never cut, so sparse areas need no second step, and in dense
+    areas the number of boxes that meet in one join key is bounded.
     """
-    lw = weighted_positions(left, x, y).toDF("lx", "ly", "lw")
-    rsrc = left if right is None else right
-    rw = weighted_positions(rsrc, x, y).toDF("rx", "ry", "rw")
-    pairs = distance_join(lw, rw, d, left_cols=("lx", "ly"), right_cols=("rx", "ry"), tile=tile, plain=True)
-    return pairs.agg(F.coalesce(F.sum(F.col("lw") * F.col("rw")), F.lit(0)).cast("bigint").alias("pairs"))
+    fine = F.greatest(F.col("d"), F.lit(MIN_TILE)) / SPLITS
+    coarse = 3 * F.greatest(F.col("d"), F.lit(MIN_TILE))
+
+    def index(c: Column, side: Column) -> Column:
+        return F.floor(_clamp(c) / side).cast("bigint")
+
+    def placed(points: DataFrame, p: str) -> DataFrame:
+        return points.where("d >= 0").select(
+            "group", "d", index(F.col("x"), fine).alias(f"{p}tx"), index(F.col("y"), fine).alias(f"{p}ty"),
+            F.col("x").alias(f"{p}x"), F.col("y").alias(f"{p}y"), F.col("w").alias(f"{p}w"))
+
+    def boxes(points: DataFrame, p: str) -> DataFrame:
+        return points.groupBy("group", "d", f"{p}tx", f"{p}ty").agg(
+            F.min(f"{p}x").alias(f"{p}x1"), F.max(f"{p}x").alias(f"{p}x2"),
+            F.min(f"{p}y").alias(f"{p}y1"), F.max(f"{p}y").alias(f"{p}y2"), F.sum(f"{p}w").alias(f"{p}w"))
+
+    def touched(axis: str) -> Column:
+        # A left box is filed under its lower corner, which may lie a box's side before its positions.
+        reach = F.col("d") * (1.0 + PAD_REL) + PAD_ABS + 2 * fine
+        return F.sequence(index(F.col(f"r{axis}1") - reach, coarse), index(F.col(f"r{axis}2") + reach, coarse))
+
+    def nearest(axis: str) -> Column:
+        return F.greatest(F.lit(0.0), F.col(f"r{axis}1") - F.col(f"l{axis}2"), F.col(f"l{axis}1") - F.col(f"r{axis}2"))
+
+    def farthest(axis: str) -> Column:
+        return F.greatest(F.col(f"r{axis}2") - F.col(f"l{axis}1"), F.col(f"l{axis}2") - F.col(f"r{axis}1"))
+
+    lefts, rights = placed(left, "l"), placed(right, "r")
+    filed = boxes(lefts, "l").withColumns({"_cx": index(F.col("lx1"), coarse), "_cy": index(F.col("ly1"), coarse)})
+    copied = boxes(rights, "r").withColumn("_cx", F.explode(touched("x"))).withColumn("_cy", F.explode(touched("y")))
+    zero = F.lit(0.0)
+    met = filed.join(copied.drop("d"), ["group", "_cx", "_cy"]).where(
+        within_distance(nearest("x"), nearest("y"), zero, zero, F.col("d")))
+    whole = within_distance(farthest("x"), farthest("y"), zero, zero, F.col("d"))
+    cut = met.where(~whole).select("group", "ltx", "lty", "rtx", "rty")
+    compared = (cut.join(lefts, ["group", "ltx", "lty"]).join(rights.drop("d"), ["group", "rtx", "rty"])
+                .where(within_distance(F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry"), F.col("d"))))
+    weights = [found.groupBy("group").agg(F.sum(exact_product(F.col("lw"), F.col("rw"))).alias("pairs"))
+               for found in (met.where(whole), compared)]
+    return weights[0].unionByName(weights[1]).groupBy("group").agg(F.sum("pairs").cast("bigint").alias("pairs"))
 
 
 def range_pair_count(

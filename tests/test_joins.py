@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from spacetile.operators.joins import distance_join, distance_pair_count, range_join, range_pair_count
+from spacetile.operators.joins import (
+    _levels_in_use, distance_join, distance_pair_count, pair_totals, range_join, range_pair_count,
+)
 
 
 def _points(n, seed, dup_every=7):
@@ -107,6 +109,34 @@ def test_weighted_counts_equal_listing(spark):
     assert distance_pair_count(p, None, 0.08).first()["pairs"] == len(_brute_distance(pts, pts, 0.08))
 
 
+def test_dense_area_pair_count_is_exact(spark):
+    # A lattice with steps of 1/64: many pairs lie at exactly the distance, and all share few tiles.
+    lattice = [(i, (i % 20) / 64, (i // 20) / 64) for i in range(400)]
+    far = [(400, 50.0, 50.0), (401, 50.0, 50.125), (402, -1e300, 2e12), (403, -1e300, 2e12)]
+    points = spark.createDataFrame(lattice + far, "pid int, x double, y double")
+    for d in (0.125, 5 / 64, 1000.0):
+        assert distance_pair_count(points, None, d).first()["pairs"] == len(_brute_distance(lattice + far, lattice + far, d))
+    assert distance_pair_count(points, None, -1.0).first()["pairs"] == 0
+
+
+def test_pair_totals_use_the_distance_of_each_group(spark):
+    a, b = _points(150, 7)[:-1], _points(120, 8)[:-1]
+    near, wide = 0.03, 1.4
+
+    def rows(points):
+        return spark.createDataFrame([(g, d, x, y, 1) for g, d in (("near", near), ("wide", wide), ("none", -1.0))
+                                      for _, x, y in points], "group string, d double, x double, y double, w long")
+
+    assert {r["group"]: r["pairs"] for r in pair_totals(rows(a), rows(b)).collect()} == {
+        "near": len(_brute_distance(a, b, near)), "wide": len(_brute_distance(a, b, wide))}
+
+
+def test_points_are_tiled_only_at_levels_in_use():
+    # Sizes of about 0.001 and 1000, with nothing in between.
+    levels = _levels_in_use([-10, 10], 0.001)
+    assert levels[0] == 0 and len(levels) <= 3 and levels[-1] >= 4
+
+
 def test_hot_tile_is_split_and_exact(spark):
     # A third of all rows sit on one position, as a depot might.
     rnd = random.Random(9)
