@@ -2,8 +2,12 @@
 
 import os
 
+import pytest
+
 from spacetile.operators.queries import query_counts, range_query
-from spacetile.sources.loaders import read_points_text, read_rectangles_text, read_trips_text
+from spacetile.sources.loaders import (
+    load_points, load_rectangles, load_trips, read_points_text, read_rectangles_text, read_trips_text,
+)
 
 
 def _write(path, lines):
@@ -13,14 +17,28 @@ def _write(path, lines):
 
 
 def test_point_and_rectangle_text(spark, scratch):
-    _write(os.path.join(scratch, "pts"), ["-88.331492,32.324142\textra", "1,2", "abc,1", "(1,2)"])
-    _write(os.path.join(scratch, "rects"), ["-93.63173,33.0183,-93.359203,33.219456", "0,0,1"])
-    pts = read_points_text(spark, os.path.join(scratch, "pts")).collect()
-    assert [(r.x, r.y) for r in pts] == [(-88.331492, 32.324142), (1.0, 2.0), (None, None), (None, None)]
-    rects = read_rectangles_text(spark, os.path.join(scratch, "rects")).collect()
-    assert rects[0].rectangle == "-93.63173,33.0183,-93.359203,33.219456"
-    assert (rects[0].x1, rects[0].y2) == (-93.63173, 33.219456)
-    assert rects[1].x1 is None
+    points, rectangles = os.path.join(scratch, "pts"), os.path.join(scratch, "rects")
+    _write(points, [" -12.5 , 4e1\tharbour\tnorth", "1,2,9", "abc,1\tnowhere", "(1,2)"])
+    _write(rectangles, ["7,8.25,-3,2\tA1", "0,0,1"])
+    rows = read_points_text(spark, points, ["name"]).collect()
+    assert [(r.x, r.y, r.name) for r in rows] == [
+        (-12.5, 40.0, "harbour"), (1.0, 2.0, None), (None, None, "nowhere"), (None, None, None)]
+    rows = read_rectangles_text(spark, rectangles, ["code"]).collect()
+    assert rows[0] == ("7,8.25,-3,2", "A1", 7.0, 8.25, -3.0, 2.0)
+    assert rows[1].x1 is None
+
+
+def test_strict_loaders_fail_on_unusable_text(spark):
+    good = spark.createDataFrame([("1,2",), (None,)], "location string")
+    assert [(r.x, r.y) for r in load_points(good, strict=True).collect()] == [(1.0, 2.0), (None, None)]
+    bad = spark.createDataFrame([("1;2",)], "location string")
+    with pytest.raises(Exception, match="unusable location: 1;2"):
+        load_points(bad, strict=True).collect()
+    with pytest.raises(Exception, match="unusable boundary: 1,2,3"):
+        load_rectangles(spark.createDataFrame([("1,2,3",)], "boundary string"), strict=True).collect()
+    trips = spark.createDataFrame([("yesterday", "(1,2)")], "pickup_datetime string, pickup_point string")
+    with pytest.raises(Exception, match="unusable pickup_datetime: yesterday"):
+        load_trips(trips, strict=True).collect()
 
 
 def test_trip_text_round_trip(spark, scratch):
