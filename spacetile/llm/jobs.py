@@ -43,13 +43,17 @@ def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
-    return merge_replay.encode_documents(
+    encoded = merge_replay.encode_documents(
         read(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    decimal = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of 4096 tokens."""
-    return packing.pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+    """All documents packed into training sequences of 4096 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

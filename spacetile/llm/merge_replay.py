@@ -12,11 +12,11 @@ Nothing is shuffled, and each task keeps a bounded number of pieces.
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -118,7 +118,7 @@ class PieceCoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, str, bytes]] = {}
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """The pieces of each text; afterwards all of them are known."""
@@ -127,13 +127,13 @@ class PieceCoder:
             self.known.clear()
         new = list(set().union(*cut).difference(self.known))
         for piece, ids in zip(new, replay_merges([p.encode() for p in new], self.ranks), strict=True):
-            self.known[piece] = (len(ids), ",".join(map(str, ids)), b"".join([self.tokens[i] for i in ids]))
+            self.known[piece] = (np.array(ids, np.int32).tobytes(), b"".join([self.tokens[i] for i in ids]))
         return cut
 
     def encode(self, text: str) -> list[int]:
         """The token ids of one text."""
         (cut,) = self.pieces([text])
-        return [int(i) for p in cut for i in self.known[p][1].split(",")]
+        return [i for p in cut for i in np.frombuffer(self.known[p][0], np.int32).tolist()]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that token ids stand for."""
@@ -150,16 +150,14 @@ BLOCK_CHARS = 8_000_000
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, *, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Encode the whole text of every row, decode the ids again, and return digests of both.
+    """Encode the whole text of every row, and decode the ids again.
 
     ``docs`` has ``doc_id`` and ``text``; ``rank_file`` is the content of the
-    vocabulary's rank file.  Returns, for each row, ``doc_id``, ``n_tokens``,
-    ``ids_sha256`` (of the decimal ids joined by commas) and
-    ``decoded_sha256`` (of the decoded bytes).  Null and empty texts have no
+    vocabulary's rank file.  Returns, for each row, ``doc_id``, ``ids`` and
+    ``decoded``, the bytes that the ids stand for.  Null and empty texts have no
     tokens; repeated rows are each returned; other columns are ignored.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
-                        ("decoded_sha256", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
     shipped = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,18 +168,18 @@ def encode_documents(docs: DataFrame, rank_file: bytes, *, pattern: str = SPLIT_
             for i, text in enumerate(texts):
                 chars += len(text)
                 if chars >= BLOCK_CHARS or i + 1 == len(texts):
-                    yield _digests(coder, schema, keys[start:i + 1], texts[start:i + 1])
+                    yield batch_of(schema, [keys[start:i + 1], *_encoded(coder, texts[start:i + 1])])
                     start, chars = i + 1, 0
 
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded binary")
 
 
-def _digests(coder: PieceCoder, schema: pa.Schema, keys: list, texts: list[str]) -> pa.RecordBatch:
-    counts, ids, decoded = [], [], []
+def _encoded(coder: PieceCoder, texts: list[str]) -> tuple[pa.Array, list[bytes]]:
+    """Ids and decoded bytes of each text."""
+    ids, decoded = [], []
     for cut in coder.pieces(texts):
         codes = [coder.known[p] for p in cut]
-        counts.append(sum([c[0] for c in codes]))
-        ids.append(hashlib.sha256(",".join([c[1] for c in codes]).encode()).hexdigest())
-        decoded.append(hashlib.sha256(b"".join([c[2] for c in codes])).hexdigest())
-    return batch_of(schema, [keys, counts, ids, decoded])
+        ids.append(b"".join([c[0] for c in codes]))
+        decoded.append(b"".join([c[1] for c in codes]))
+    ends = np.cumsum([0, *[len(i) // 4 for i in ids]])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))), decoded

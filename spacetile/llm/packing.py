@@ -11,7 +11,6 @@ cut at the sequence length.  So only the last sequence of all needs padding.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -34,7 +33,8 @@ MARK = b"\x01"
 TASK_SHIFT = 32
 MERGED = 1 << 60
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECES_ARROW = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in PIECES.split(", ")])
 
 
 class WordTokenizer:
@@ -129,17 +129,16 @@ def pack_documents(
     ``tokenizer`` is the JSON definition of a tokenizer that treats ASCII white
     space as a border between words; each document ends with ``end_id``, so null and
     empty texts are one token long.  Returns one row per piece of a document:
-    where the piece starts in it and how long it is, the CRC-32 of its ids, the
-    document's length, its sequence and the offset there.  Each token lies in
+    where the piece starts in it and how long it is, its token ids as
+    little-endian unsigned 32-bit numbers, the document's length, its sequence and the offset there.  Each token lies in
     exactly one piece and sequences have no gaps.  Repeated rows and rows
     without an id are packed like any other; other columns are ignored.
     """
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
-    held = f"{PIECES}, task int, ids binary"
-    schema = pa.schema([*[(n, pa.int64()) for n in (c.split()[0] for c in PIECES.split(", "))],
-                        ("task", pa.int32()), ("ids", pa.binary())])
+    held = f"{PIECES}, task int"
+    schema = PIECES_ARROW.append(pa.field("task", pa.int32()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -153,15 +152,14 @@ def pack_documents(
                     ids += end
                     for pieces in space.add((key, len(ids) // 4), ids):
                         for (doc, tokens), start, own, offset in pieces:
-                            rows.append((doc, start, len(own) // 4, zlib.crc32(own), tokens,
-                                         (task << TASK_SHIFT) + number, offset, None, None))
+                            rows.append((doc, start, len(own) // 4, own, tokens, (task << TASK_SHIFT) + number, offset, None))
                         number += 1
             if rows:
                 yield batch_of(schema, list(zip(*rows, strict=True)))
         rows, at = [], 0
         for _, pieces in space.open:
             for (doc, tokens), start, own, _ in pieces:
-                rows.append((doc, start, len(own) // 4, None, tokens, None, at, task, own))
+                rows.append((doc, start, len(own) // 4, own, tokens, None, at, task))
                 at += len(own) // 4
         if rows:
             yield batch_of(schema, list(zip(*rows, strict=True)))
@@ -173,14 +171,12 @@ def pack_documents(
     begins = sums.select("task", (F.sum("tokens").over(Window.orderBy("task")) - F.col("tokens")).alias("begin"))
     stream = left.join(begins, "task").select(
         "doc_id", "start", "doc_tokens", (F.col("begin") + F.col("offset")).alias("at"), "ids")
-    columns = [c.split()[0] for c in PIECES.split(", ")]
-    return packed.where("task is null").select(*columns).unionByName(
+    return packed.where("task is null").drop("task").unionByName(
         stream.mapInArrow(lambda batches: _cut(batches, size), PIECES))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut pieces of one gapless stream wherever a multiple of ``size`` is passed."""
-    schema = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")])
     for batch in batches:
         rows = []
         for doc, start, tokens, at, ids in zip(*[c.to_pylist() for c in batch.columns], strict=True):
@@ -189,7 +185,7 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
                 offset = (at + done) % size
                 taken = min(length - done, size - offset)
                 own = ids[4 * done:4 * (done + taken)]
-                rows.append((doc, start + done, taken, zlib.crc32(own), tokens, MERGED + (at + done) // size, offset))
+                rows.append((doc, start + done, taken, own, tokens, MERGED + (at + done) // size, offset))
                 done += taken
         if rows:
-            yield batch_of(schema, list(zip(*rows, strict=True)))
+            yield batch_of(PIECES_ARROW, list(zip(*rows, strict=True)))

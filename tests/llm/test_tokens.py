@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from spacetile.llm import jobs
 from spacetile.llm.merge_replay import SPLIT_PATTERN, encode_documents, parse_ranks, replay_merges
 from spacetile.llm.packing import pack_documents
 
@@ -34,11 +35,26 @@ def test_bpe_equals_library(spark, docs_schema):
     rows = [(i, t, "x", 1) for i, t in enumerate(TEXTS)] + [(None, "no id", None, None)]
     got = {r.doc_id: r for r in encode_documents(spark.createDataFrame(rows, docs_schema), raw).collect()}
     assert len(got) == len(rows)
+    for doc, text, *_ in rows:
+        ids = library.encode_ordinary(text or "")
+        assert got[doc].ids == ids
+        assert got[doc].decoded == (text or "").encode()
+
+
+def test_jobs_give_digests(spark, docs_schema, scratch):
+    rows = [(i, t, "x", 1) for i, t in enumerate(TEXTS)]
+    spark.createDataFrame(rows, docs_schema).write.parquet(f"{scratch}/documents.parquet")
+    raw = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(raw), special_tokens={})
+    got = {r.doc_id: r for r in jobs.encode_documents(spark, scratch).collect()}
     for doc, text, *_ in rows:
         ids = library.encode_ordinary(text or "")
         assert got[doc].n_tokens == len(ids)
         assert got[doc].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert got[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+    pieces = pack_documents(spark.read.parquet(f"{scratch}/documents.parquet"), tokenizer_file("word_bpe_49k.json").decode()).collect()
+    assert sorted((r.doc_id, r.start, r.ids_crc32) for r in jobs.pack_documents(spark, scratch).collect()) == sorted(
+        (r.doc_id, r.start, zlib.crc32(r.ids)) for r in pieces)
 
 
 def test_merge_that_becomes_possible_late_comes_first():
@@ -62,7 +78,7 @@ def test_every_token_lies_in_one_piece(spark, docs_schema):
         ids, at = [*library.encode(text or "", add_special_tokens=False).ids, 2], 0
         for p in sorted(by_doc[doc], key=lambda p: p.start):
             assert p.start == at and p.doc_tokens == len(ids)
-            assert p.ids_crc32 == zlib.crc32(np.array(ids[at:at + p.length], "<u4").tobytes())
+            assert p.ids == np.array(ids[at:at + p.length], "<u4").tobytes()
             at += p.length
         assert at == len(ids)
     lengths = []
