@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetile.llm import (
-    archive, bit_mixing, grade_model, main_text, merge_replay, neighbours, packing, path_join, risk_rules, toxicity,
+    archive, bit_mixing, grade_model, lexical_search, main_text, merge_replay, neighbours, packing, path_join, risk_rules,
+    toxicity,
 )
 from spacetile.llm.texts import in_fold
 from spacetile.sources.shared import new_shared_path
@@ -97,3 +98,8 @@ def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learnt from six sevenths of them."""
     return bit_mixing.score_texts(read(spark, folder, "documents"), in_fold("doc_id", 7, 2))
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, word by word."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,33 @@ def bounded_sample(labels: DataFrame, key: str, rows: int) -> DataFrame:
     return labels.where(F.col(key).isNotNull()).orderBy(order, *labels.columns).limit(rows)
 
 
+def words_of(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Where the words of texts lie, for a few texts at a time; null is an empty text.
+
+    Yields the bytes of texts that hold ``group_bytes`` together (or one longer text),
+    the number of words of each, and where every word starts and ends in the bytes.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if not len(texts):
+        return
+    borders = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    held = texts.buffers()[2]
+    everything = np.frombuffer(held, np.uint8) if held is not None else np.empty(0, np.uint8)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(borders, borders[at] + group_bytes, "right")) - 1)
+        data, own = everything[borders[at]:borders[to]], borders[at:to + 1] - borders[at]
+        in_word = (data != 32) & ((data < 9) | (data > 13))
+        before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
+        before[1:], after[:-1] = in_word[:-1], in_word[1:]
+        inner = own[1:-1]
+        before[inner[inner < len(data)]] = False  # a word ends with its text
+        after[inner[inner > 0] - 1] = False
+        starts, ends = np.flatnonzero(in_word & ~before), np.flatnonzero(in_word & ~after) + 1
+        yield data, np.diff(np.searchsorted(starts, own)), starts, ends
+        at = to
+
+
 def batch_of(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     """A record batch from one list or array per column."""
     return pa.RecordBatch.from_arrays(
