@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetile.operators.joins import distance_join, distance_pair_count, range_join, range_pair_count, weighted_positions
+from spacetile.operators.clusters import density_clusters
 from spacetile.operators.grid import salted_join
 from spacetile.operators.nearest import nearest
 from spacetile.operators.queries import distance_query, range_query
@@ -28,6 +29,9 @@ LAYER_JOIN_DISTANCE = 0.001
 SELF_JOIN_DISTANCE = 0.0001
 PAIR_COUNT_DISTANCE = 0.01
 NEIGHBOUR_DISTANCE = 0.001
+# A landmark is in the dense part of a town when this many lie within the distance.
+TOWN_DISTANCE = 0.005
+TOWN_POINTS = 10
 
 
 def landmark_points(spark: SparkSession, data_dir: str, layer: str | None = None) -> DataFrame:
@@ -221,6 +225,11 @@ QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, stop_id) = 1
 """
 
 
+def run_landmark_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The town each landmark belongs to, if any, and whether it is in its dense part."""
+    return density_clusters(landmark_points(spark, data_dir), TOWN_DISTANCE, TOWN_POINTS)
+
+
 def save_points(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed landmark point table."""
     write_table(run_load_points(spark, data_dir), out_dir)
