@@ -14,9 +14,12 @@ from spacetile.operators.joins import distance_join, distance_pair_count, range_
 from spacetile.operators.clusters import density_clusters
 from spacetile.operators.grid import salted_join
 from spacetile.operators.nearest import nearest
+from spacetile.operators.outlines import convex_outlines, outline_area, points_in_outlines
 from spacetile.operators.queries import distance_query, range_query
+from spacetile.operators.sphere import on_globe, targets_within
 from spacetile.plans import duckdb_text as q
 from spacetile.sources.loaders import load_points, load_rectangles
+from spacetile.sources.shared import stage_table
 from spacetile.sources.sinks import write_table
 from spacetile.sources.tables import LANDMARKS, ZIP_AREAS, read_table
 
@@ -32,6 +35,7 @@ NEIGHBOUR_DISTANCE = 0.001
 # A landmark is in the dense part of a town when this many lie within the distance.
 TOWN_DISTANCE = 0.005
 TOWN_POINTS = 10
+WALKING_METRES = 500.0
 
 
 def landmark_points(spark: SparkSession, data_dir: str, layer: str | None = None) -> DataFrame:
@@ -230,6 +234,39 @@ def run_landmark_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_clusters(landmark_points(spark, data_dir), TOWN_DISTANCE, TOWN_POINTS)
 
 
+def run_town_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of every town, its area, and how many landmarks it is made of and holds."""
+    points = landmark_points(spark, data_dir).select("point_id", "x", "y")
+    towns = stage_table(density_clusters(points, TOWN_DISTANCE, TOWN_POINTS).where("cluster_id is not null"), "towns")
+    members = towns.join(points, "point_id").select(F.col("cluster_id").alias("group"), "x", "y")
+    outlines = stage_table(convex_outlines(members), "outlines")
+    sizes = towns.groupBy(F.col("cluster_id").alias("group")).agg(F.count("*").alias("members"))
+    return outlines.join(sizes, "group").join(points_in_outlines(outlines, points), "group").select(
+        F.col("group").alias("cluster_id"), "members", "outline", outline_area("outline").alias("area"), F.col("points").alias("points_inside"))
+
+
+def run_stops_in_walking_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit stops within 500 metres of every landmark and school, and how far the nearest is."""
+    points = landmark_points(spark, data_dir)
+    places = points.where("layer <> 'transit_stop'").select("point_id", "x", "y")
+    near = targets_within(places, landmark_points(spark, data_dir, "transit_stop"), WALKING_METRES)
+    known = on_globe(F.col("x"), F.col("y"))
+    return places.join(near, ["x", "y"], "left").select(
+        "point_id", F.when(known, F.coalesce("targets", F.lit(0))).alias("stops"), F.col("nearest").alias("nearest_metres"))
+
+
+_HALF = "pow(sin(radians({0} - {1}) / 2), 2)"
+WALKING_DISTANCE_SQL = f"""
+WITH {q.landmark_points_cte()},
+g AS (SELECT point_id, layer, CASE WHEN x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 THEN x END AS x, y FROM lm),
+d AS (SELECT a.point_id, 12742000 * asin(least(1, sqrt({_HALF.format('a.y', 'b.y')}
+             + cos(radians(a.y)) * cos(radians(b.y)) * {_HALF.format('a.x', 'b.x')}))) AS metres
+      FROM g a JOIN g b ON a.layer <> 'transit_stop' AND b.layer = 'transit_stop' AND a.x IS NOT NULL AND b.x IS NOT NULL)
+SELECT g.point_id, CASE WHEN any_value(g.x) IS NOT NULL THEN count(metres) END AS stops, min(metres) AS nearest_metres
+FROM g LEFT JOIN d ON d.point_id = g.point_id AND metres <= 500 WHERE g.layer <> 'transit_stop' GROUP BY g.point_id
+"""
+
+
 def save_points(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed landmark point table."""
     write_table(run_load_points(spark, data_dir), out_dir)

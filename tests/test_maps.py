@@ -94,4 +94,4 @@ def test_trip_durations(spark, data_root, name):
     for r in got:
         values = own[r.period, np.datetime64(r.period_start)]
         assert r.p50 <= r.p90 <= r.p99
-        assert all(fits(values, r[c], q, 0.01 + 1 / len(values)) for c, q in maps.QUANTILES.items())
+        assert all(fits(values, r[c], q) for c, q in maps.QUANTILES.items())
