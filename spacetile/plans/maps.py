@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from spacetile.functions.predicates import contains
 from spacetile.operators.heatmap import adaptive_squares
 from spacetile.operators.lines import TOUCH, line_crossings
+from spacetile.operators.placement import write_by_place
 from spacetile.operators.summaries import merged_quantiles, summarize
 from spacetile.plans import duckdb_text as q
 from spacetile.plans.journeys import run_clean_trips, seconds_between, with_trip_ends
-from spacetile.plans.trips import pickup_points, raw_trips
+from spacetile.plans.trips import pickup_points, raw_trips, run_load_trips
 from spacetile.plans.waiting import DISTINCT_ZONES_CTE, distinct_zones
-from spacetile.sources.shared import stage_table
+from spacetile.sources.shared import new_shared_path, stage_table
 
 PERIODS = ("day", "week", "month")
+# Files of the trip table stored by place, and how far a usual window reaches around a trip.
+TRIP_FILES = 64
+WINDOW_REACH = 0.005
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -81,3 +85,15 @@ def durations_by_period(summaries: DataFrame, periods: tuple[str, ...] = PERIODS
 def run_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme trip durations per day, week and month."""
     return durations_by_period(stage_table(daily_durations(spark, data_dir), "durations"))
+
+
+def save_trips_by_place(spark: SparkSession, data_dir: str, out_dir: str, files: int = TRIP_FILES) -> None:
+    """Write the typed trip table so that trips picked up near each other share files."""
+    write_by_place(stage_table(run_load_trips(spark, data_dir), "trips"), out_dir, files, WINDOW_REACH)
+
+
+def run_trips_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed trips as stored by place, with the number of the file that holds each."""
+    path = new_shared_path(spark, "trips-by-place")
+    save_trips_by_place(spark, data_dir, path)
+    return spark.read.parquet(f"{path}/rows")

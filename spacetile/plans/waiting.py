@@ -68,3 +68,11 @@ r AS (SELECT rectangle, ts, sum(step) OVER (PARTITION BY rectangle ORDER BY ts R
 SELECT rectangle, CAST(n AS BIGINT) AS peak_trips, ts AS peak_start FROM r
 QUALIFY row_number() OVER (PARTITION BY rectangle ORDER BY n DESC, ts) = 1
 """
+
+# What the stream of complete hours has published when every hour is closed.
+HOURLY_PICKUPS_SQL = f"""
+WITH {q.trip_ends_cte()}, {DISTINCT_ZONES_CTE},
+p AS (SELECT DISTINCT trip_id, pickup_x AS x, pickup_y AS y, date_trunc('hour', pickup_ts) AS hour_start FROM te
+      WHERE CAST(received_at AS TIMESTAMP) <= date_trunc('hour', pickup_ts) + INTERVAL 25 HOUR)
+SELECT rectangle, hour_start, count(*) AS pickups FROM dz JOIN p ON {q.contains('dz', 'p')} GROUP BY rectangle, hour_start
+"""
