@@ -10,10 +10,10 @@ cut at the sequence length.  So only the last sequence of all needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spacetile.llm.texts import batch_of
+from spacetile.llm.texts import batch_of, no_garbage_search
 from spacetile.sources.shared import stage_table
 
-# Words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
-# A character that stands between words given to the tokenizer together.
-MARK = b"\x01"
+# Words whose ids one Python worker remembers; as many older ones are kept as long as they come up again.
+REMEMBERED_WORDS = 300_000
+# Texts tokenised together and new words given to the tokenizer together.
+TEXTS_TOGETHER, WORDS_TOGETHER = 400, 200
+# Plain words are small Latin letters, which the tokenizer's normalizer leaves as they are, with punctuation behind them.
+LETTERS = bytes(range(ord("a"), ord("z") + 1)) + b"\xc3" + bytes(range(0x9F, 0xC0))
+DIVISION_SIGN = b"\xc3\xb7"  # the only other character of these bytes
+SIGNS = b".,#$%&*!?;:"
+END_OF_WORD = "</w>"
 # Sequence numbers: a task's number and a count within it; above them, those of the merged leftovers.
 TASK_SHIFT = 32
 MERGED = 1 << 60
@@ -38,46 +43,59 @@ PIECES_ARROW = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") els
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that lowers case and never joins characters across ASCII white space.
+    """Token ids of texts by a byte-level BPE tokenizer whose tokens never reach over the end of a word.
 
-    It must also cut between an ASCII letter or digit and a full stop or comma.
-    Each distinct word goes through the tokenizer once and is remembered.
+    It lowers case, takes a run of letters as one word and a run of punctuation as
+    another, and marks tokens that end a word by ``</w>``.  Each distinct word goes through
+    the tokenizer once and is remembered for a while.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # For plain words the same model does without the search for characters to change and places to cut.
+        own = json.loads(definition)
+        cuts = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        self.model = Tokenizer.from_str(json.dumps(own | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": cuts}}))
+        vocabulary = own["model"]["vocab"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(END_OF_WORD)]] = True
         self.known: dict[bytes, bytes] = {}
-        (self.mark,) = np.frombuffer(self._ids(MARK), "<u4")
-
-    def _ids(self, text: bytes) -> bytes:
-        (code,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(code.ids, "<u4").tobytes()
+        self.older: dict[bytes, bytes] = {}
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        for i in range(0, len(words), WORDS_TOGETHER):
+            part = words[i:i + WORDS_TOGETHER]
+            (code,) = self.model.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)
+            ids = np.array(code.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            held = ids.tobytes()
+            self.known.update(zip(part, [held[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+
+    def _learn(self, words: set[bytes]) -> None:
+        known, older = self.known, self.older
+        again = words.intersection(older)
+        known.update(zip(again, map(older.__getitem__, again)))
+        new = list(words.difference(again))
+        bare = [w.rstrip(SIGNS) for w in new]
+        odd = {w for w, b in zip(new, bare) if not b or b.translate(None, LETTERS) or DIVISION_SIGN in b}
+        signed = [(w, b) for w, b in zip(new, bare) if len(b) < len(w) and w not in odd]
+        self._learn_plain(list(set(bare).difference(known, [w.rstrip(SIGNS) for w in odd])))
+        others = list(odd.union({w[len(b):] for w, b in signed}.difference(known)))
+        codes = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        known.update(zip(others, [np.array(c.ids, "<u4").tobytes() for c in codes], strict=True))
+        for word, letters in signed:
+            known[word] = known[letters] + known[word[len(letters):]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids, as little-endian unsigned 32-bit numbers."""
         # Both methods of bytes know ASCII only; the tokenizer does the rest.
-        words = [text.encode().lower().split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = set().union(*words).difference(known)
-        ended = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
-        new.difference_update(ended)
-        new.update({w[:-1] for w in ended}.difference(known), {b".", b","}.difference(known))
-        odd = [w for w in new if MARK in w]
-        for word in odd:
-            known[word] = self._ids(word)
-        plain = list(new.difference(odd))
-        # Many words at a time, with a mark between them that is a token of its own.
-        for i in range(0, len(plain), 1000):
-            part = plain[i:i + 1000]
-            codes = self._ids(b" %b " % MARK + (b" %b " % MARK).join(part))
-            ends = np.append(np.flatnonzero(np.frombuffer(codes, "<u4") == self.mark), len(codes) // 4) * 4
-            known.update(zip(part, [codes[a + 4:b] for a, b in pairwise(ends.tolist())], strict=True))
-        for word in ended:
-            known[word] = known[word[:-1]] + known[word[-1:]]
-        return [b"".join(map(known.__getitem__, own)) for own in words]
+        with no_garbage_search():
+            words = [text.encode().lower().split() for text in texts]
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known, self.older = {}, self.known
+            self._learn(set().union(*words).difference(self.known))
+            return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=2)
@@ -144,18 +162,17 @@ def pack_documents(
         task = TaskContext.get().partitionId()
         space, words, number = OpenWindows(size, windows), _tokenizer(shipped.value), 0
         for batch in batches:
-            rows = []
-            keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for at in range(0, len(texts), 500):
-                codes = words.encode([t or "" for t in texts[at:at + 500]])
-                for key, ids in zip(keys[at:at + 500], codes, strict=True):
+            for at in range(0, len(batch), TEXTS_TOGETHER):
+                rows = []
+                keys, texts = [c.to_pylist() for c in batch.slice(at, TEXTS_TOGETHER).columns]
+                for key, ids in zip(keys, words.encode([t or "" for t in texts]), strict=True):
                     ids += end
                     for pieces in space.add((key, len(ids) // 4), ids):
                         for (doc, tokens), start, own, offset in pieces:
                             rows.append((doc, start, len(own) // 4, own, tokens, (task << TASK_SHIFT) + number, offset, None))
                         number += 1
-            if rows:
-                yield batch_of(schema, list(zip(*rows, strict=True)))
+                if rows:
+                    yield batch_of(schema, list(zip(*rows, strict=True)))
         rows, at = [], 0
         for _, pieces in space.open:
             for (doc, tokens), start, own, _ in pieces:

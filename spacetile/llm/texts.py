@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,18 @@ def words_of(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray, np
         at = to
 
 
+@contextmanager
+def no_garbage_search() -> Iterator[None]:
+    """Spare work on very many small objects, none of which refer to each other in cycles, the search for such cycles."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 def batch_of(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     """A record batch from one list or array per column."""
     return pa.RecordBatch.from_arrays(
