@@ -39,6 +39,8 @@ GROUP_ROWS = 1000
 ALIKE = 0.7
 SKETCH_BINS = 128
 REMEMBERED_WORDS = 400_000
+# Bits for each id that is looked up while reading, and in all (32 MB).
+BITS_PER_ID, MOST_BITS = 32, 1 << 28
 
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -270,6 +272,28 @@ def count_links(table: pa.Table, threshold: float) -> list[tuple[int, int, int]]
     return list(zip(ids[linked].tolist(), root[linked].tolist(), links[linked].astype(int).tolist(), strict=True))
 
 
+def roughly_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows of ``docs`` whose ``doc_id`` isn't in ``wanted``, where they are read.
+
+    A table of bits, one for every hash of an id and at most ``MOST_BITS`` long, goes to every
+    task.  A few other rows stay, so a join must follow; it then moves few texts.
+    """
+    bits = min(MOST_BITS, 1 << max(16, (BITS_PER_ID * wanted.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    words = wanted.select(place.alias("p")).groupBy(F.shiftright("p", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(p & 63))")).alias("bits")).toArrow()
+    table = np.zeros(bits // 64, np.int64)
+    table[words["at"].to_numpy()] = words["bits"].to_numpy()
+    shipped = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((shipped.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return docs.where(marked(place))
+
+
 def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for every row of ``docs(doc_id, text)``.
 
@@ -323,7 +347,7 @@ def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, recall: float =
             if len(table) > 1 and (rows := count_links(table, threshold)):
                 yield batch_of(found_schema, list(zip(*rows, strict=True)))
 
-    texts = docs.select("doc_id", "text").join(work.drop("print"), "doc_id").select("doc_id", "text", "places", "groups", "copies")
+    texts = roughly_wanted(docs.select("doc_id", "text"), work.select("doc_id")).join(work.drop("print"), "doc_id").select("doc_id", "text", "places", "groups", "copies")
     sets = texts.mapInArrow(unfold, "place long, group long, block int, doc_id long, copies long, size long, "
                                     "groups array<long>, shingles binary")
     links = stage_table(sets.repartition("place").sortWithinPartitions("place").mapInArrow(

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from spacetile.llm import path_join
-from spacetile.llm.path_join import near_duplicates, runs_for, without_near_duplicates
+from spacetile.llm.path_join import near_duplicates, roughly_wanted, runs_for, without_near_duplicates
 
 
 def shingle_set(text):
@@ -67,3 +67,11 @@ def test_no_documents(spark):
 def test_more_runs_for_more_recall():
     assert runs_for(0.8, 0.9) == 1
     assert runs_for(0.8, 0.99999) > runs_for(0.8, 0.9)
+
+
+def test_unwanted_rows_are_dropped_where_they_are_read(spark):
+    docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    wanted = docs.where("doc_id % 100 = 7")
+    kept = {r.doc_id for r in roughly_wanted(docs, wanted).collect()}
+    assert kept >= {r.doc_id for r in wanted.collect()} and len(kept) < 1500
+    assert roughly_wanted(docs, wanted.limit(0)).collect() == []
