@@ -4,9 +4,9 @@ Raters give grades (poor, usable, good, ...).  A cumulative-link regression
 models the chance that a text's grade is at least ``k`` as
 ``sigmoid(score(text) - threshold[k])`` with the same score for every ``k`` and
 increasing thresholds, so all grades share what is learnt about the text.  The
-score is a weighted sum of hashed word shapes and word pairs, as a share of the
-text's words, which recognises symbol junk, shouting, tables and stuttering in
-any language.
+score is a weighted sum over the text's hashed words and word pairs, which tell
+spam and jumbled words, and over the shapes of both, which tell symbol junk,
+shouting, tables and stuttering in any language.
 """
 
 from __future__ import annotations
@@ -18,17 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spacetile.llm.texts import batch_of, bounded_sample
 
-BUCKETS = 4096
+# Buckets for the shapes of words and their pairs, and behind them for the words themselves and their pairs.
+SHAPES, WORDS = 4096, 1 << 17
+BUCKETS = SHAPES + WORDS
+# Words count less than shapes, so that few labels don't tie the grade to single words.
+WORD_WEIGHT = np.float32(0.5)
 # Labelled rows that the model is fitted on, at most.
-FIT_ROWS = 20_000
-REMEMBERED_WORDS = 400_000
+FIT_ROWS = 8_000
+REMEMBERED_WORDS = 200_000
 
+PUNCTUATION = b".,;:!?()'\""
 _UPPER, _LOWER, _DIGIT = re.compile(r"[^\W\d_a-z]*[A-Z][^\W\d_a-z]+"), re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 
@@ -37,8 +41,8 @@ def word_shape(word: str) -> str:
     return _DIGIT.sub("9", _LOWER.sub("w", _UPPER.sub("\0", word)).replace("\0", "U"))[:24]
 
 
-class ShapeHasher:
-    """Hashed features of texts: each word's shape, pairs of neighbouring shapes, and stuttering."""
+class TextHasher:
+    """Hashed features of texts: words, their shapes, pairs of neighbours of either, and stuttering."""
 
     def __init__(self) -> None:
         self.known: dict[bytes, int] = {}
@@ -51,14 +55,17 @@ class ShapeHasher:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         for word in set(words).difference(self.known):
-            self.known[word] = zlib.crc32(word_shape(word.decode()).encode())
-        shapes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        pairs = (shapes[:-1] * np.uint64(0x9E3779B1) + shapes[1:]) >> np.uint64(7)
+            self.known[word] = zlib.crc32(word_shape(word.decode()).encode()) << 32 | zlib.crc32(word.lower().strip(PUNCTUATION))
+        codes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+        found = []
+        for own, first, size in ((codes >> np.uint64(32), 2, SHAPES - 2), (codes & np.uint64(0xFFFFFFFF), SHAPES, WORDS)):
+            pairs = (own[:-1] * np.uint64(0x9E3779B1) + own[1:]) >> np.uint64(7)
+            found.append(np.concatenate([own, pairs]) % np.uint64(size) + np.uint64(first))
+        buckets, counts = np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
         same = sum(map(bytes.__eq__, words[1:], words))
-        buckets = np.concatenate([shapes % (BUCKETS - 2), pairs % (BUCKETS - 2)]).astype(np.int64) + 2
-        found, counts = np.unique(buckets, return_counts=True)
-        found, counts = np.append(found, 1), np.append(counts, same)
-        return found.astype(np.int32), np.sqrt(counts / len(words)).astype(np.float32)
+        buckets, counts = np.append(buckets, np.int32(1)), np.append(counts, same)
+        shares = np.sqrt(counts / len(words)).astype(np.float32)
+        return buckets, np.where(buckets < SHAPES, shares, shares * WORD_WEIGHT)
 
 
 @dataclass
@@ -74,7 +81,7 @@ class GradeModel:
 
 
 def fit_grades(
-    rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, *, steps: int = 400, rate: float = 0.05,
+    rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, *, steps: int = 150, rate: float = 0.1,
     shrink: float = 1e-5,
 ) -> GradeModel:
     """Fit by maximum likelihood; ``grades`` are 0, 1, ..., every one present.
@@ -85,9 +92,13 @@ def fit_grades(
     levels = int(grades.max()) if len(grades) else 0
     if levels < 1:
         return GradeModel(np.zeros(BUCKETS), np.full(1, -50.0))  # one grade: nothing to tell apart
-    owner = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
-    buckets = np.concatenate([b for b, _ in rows])
-    values = np.concatenate([v for _, v in rows]).astype(float)
+    sizes = np.array([len(b) for b, _ in rows])
+    buckets, values = np.concatenate([b for b, _ in rows]), np.concatenate([v for _, v in rows])
+    begins = np.cumsum(sizes) - sizes
+    # The same entries by bucket, to sum up what each weight adds to the slope.
+    order = np.argsort(buckets, kind="stable")
+    used, bucket_begins = np.unique(buckets[order], return_index=True)
+    by_bucket, owner = values[order], np.repeat(np.arange(len(rows), dtype=np.int32), sizes)[order]
     above = grades[:, None] > np.arange(levels)
     share = np.clip(above.mean(0), 1e-3, 1 - 1e-3)
     start = np.maximum.accumulate(np.log(1 / share - 1) + np.arange(levels) * 1e-3)
@@ -97,7 +108,7 @@ def fit_grades(
     for step in range(1, steps + 1):
         gaps = np.exp(theta[BUCKETS + 1:])
         edges = theta[BUCKETS] + np.concatenate([[0], np.cumsum(gaps)])
-        score = np.bincount(owner, values * theta[buckets], len(rows))
+        score = np.add.reduceat(values * theta[:BUCKETS].astype(np.float32)[buckets], begins)
         # P(grade = g) is the difference of two neighbouring cumulative chances.
         chance = 1 / (1 + np.exp(np.clip(edges - score[:, None], -50, 50)))
         full = np.concatenate([np.ones((len(rows), 1)), chance, np.zeros((len(rows), 1))], 1)
@@ -108,9 +119,10 @@ def fit_grades(
         by_edge[every, grades] += at
         by_edge[every, grades + 1] -= up
         edge_slope = by_edge[:, 1:-1].mean(0)
+        weight_slope = shrink * theta[:BUCKETS]
+        weight_slope[used] += np.add.reduceat(by_bucket * (up - at).astype(np.float32)[owner], bucket_begins) / len(rows)
         slopes = np.concatenate([
-            np.bincount(buckets, values * (up - at)[owner], BUCKETS) / len(rows) + shrink * theta[:BUCKETS],
-            [edge_slope.sum()], gaps * np.cumsum(edge_slope[::-1])[::-1][1:]])
+            weight_slope, [edge_slope.sum()], gaps * np.cumsum(edge_slope[::-1])[::-1][1:]])
         first = 0.9 * first + 0.1 * slopes
         second = 0.99 * second + 0.01 * slopes**2
         theta -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -122,7 +134,7 @@ def fit_on_documents(docs: DataFrame, ratings: DataFrame, *, fit_rows: int = FIT
     sample = F.broadcast(bounded_sample(ratings.where("grade is not null").select("doc_id", "grade"), "doc_id", fit_rows))
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShapeHasher()
+        hasher = TextHasher()
         schema = pa.schema([("grade", pa.int32()), ("buckets", pa.binary()), ("shares", pa.binary())])
         for batch in batches:
             found = [hasher.features(t or "") for t in batch.column(1).to_pylist()]
@@ -136,34 +148,38 @@ def fit_on_documents(docs: DataFrame, ratings: DataFrame, *, fit_rows: int = FIT
                       np.array([levels[r.grade] for r in rows], int))
 
 
-def with_grades(
-    docs: DataFrame, model: GradeModel, *, carried: str = "doc_id", usable: int = 1, threshold: float = 0.5
-) -> DataFrame:
-    """The column ``carried`` of every row, then ``expected_grade``, ``p_usable`` and ``kept``.
+def grade_columns(text: str, model: GradeModel, usable: int, threshold: float) -> Column:
+    """``struct<expected_grade, p_usable, kept>`` of the column ``text``; see :func:`with_grades`."""
+    shipped = SparkSession.active().sparkContext.broadcast((model.weights.astype(np.float32), model.thresholds))
+
+    @F.arrow_udf("struct<expected_grade double, p_usable double, kept boolean>")
+    def grade(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own, hasher = GradeModel(*shipped.value), TextHasher()
+        for batch in texts:
+            scores = np.zeros(len(batch))
+            for i, text in enumerate(batch):  # one at a time, so that a batch isn't held twice
+                buckets, shares = hasher.features(text.as_py() or "")
+                scores[i] = own.weights[buckets] @ shares
+            chances = own.at_least(scores)
+            tail = chances[:, min(usable, chances.shape[1]) - 1]
+            yield pa.StructArray.from_arrays([pa.array(c) for c in (chances.sum(1), tail, tail >= threshold)], ["expected_grade", "p_usable", "kept"])
+
+    return grade(text)
+
+
+def with_grades(docs: DataFrame, model: GradeModel, *, usable: int = 1, threshold: float = 0.5) -> DataFrame:
+    """``doc_id`` of every row, then ``expected_grade``, ``p_usable`` and ``kept``.
 
     ``p_usable`` is the chance of grade ``usable`` or better, and rows with at
     least ``threshold`` are kept.  The whole text counts; null and empty texts
     are scored as texts without words, and repeated rows are each returned.
     """
-    rows = docs.select(carried, "text")
-    schema = (StructType([rows.schema[0]]).add("expected_grade", "double").add("p_usable", "double")
-              .add("kept", "boolean"))
-    shipped = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
-
-    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, hasher = GradeModel(*shipped.value), ShapeHasher()
-        for batch in batches:
-            found = [hasher.features(t or "") for t in batch.column(1).to_pylist()]
-            chances = own.at_least(np.array([float(own.weights[b] @ v) for b, v in found]))
-            tail = chances[:, min(usable, chances.shape[1]) - 1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(chances.sum(1)), pa.array(tail), pa.array(tail >= threshold)],
-                names=[carried, "expected_grade", "p_usable", "kept"])
-
-    return rows.mapInArrow(grade, schema)
+    return docs.select("doc_id", grade_columns("text", model, usable, threshold).alias("g")).select("doc_id", "g.*")
 
 
 def keep_usable(docs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model fitted on ``ratings(doc_id, grade)`` keeps, with all their columns."""
-    whole = docs.select(F.struct("*").alias("row"), "text")
-    return with_grades(whole, fit_on_documents(docs, ratings), carried="row").where("kept").select("row.*")
+    """The rows of ``docs`` that a model fitted on ``ratings(doc_id, grade)`` keeps, with all their columns.
+
+    Null and empty texts are judged as texts without words; repeated rows stay or go together.
+    """
+    return docs.where(grade_columns("text", fit_on_documents(docs, ratings), 1, 0.5)["kept"])

@@ -38,7 +38,9 @@ GROUP_ROWS = 1000
 # A group stays whole if this share of it would pick the same next shingle.
 ALIKE = 0.7
 SKETCH_BINS = 128
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+# Texts whose descriptions are handed on together.
+TEXTS_TOGETHER = 500
 # Bits for each id that is looked up while reading, and in all (32 MB).
 BITS_PER_ID, MOST_BITS = 32, 1 << 28
 
@@ -116,14 +118,15 @@ def describe(docs: DataFrame, runs: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = shingler.shingles(text or "")
-                if len(own):
-                    picked = [picks(own, r, n).astype(np.int64) for r in range(runs) for n in range(LEVELS)]
-                    rows.append((doc, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), len(own), sketch(own), picked))
-            if rows:
-                yield batch_of(schema, list(zip(*rows, strict=True)))
+            for at in range(0, len(batch), TEXTS_TOGETHER):
+                rows = []
+                for doc, text in zip(*[c.to_pylist() for c in batch.slice(at, TEXTS_TOGETHER).columns], strict=True):
+                    own = shingler.shingles(text or "")
+                    if len(own):
+                        picked = [picks(own, r, n).astype(np.int64) for r in range(runs) for n in range(LEVELS)]
+                        rows.append((doc, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), len(own), sketch(own), picked))
+                if rows:
+                    yield batch_of(schema, list(zip(*rows, strict=True)))
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         read, "doc_id long, print binary, size long, sketch binary, picked array<array<long>>")

@@ -12,12 +12,11 @@ the risk of error is divided over all languages and rules.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spacetile.sources.shared import stage_table
 
@@ -58,22 +57,16 @@ def text_counts(text: str) -> tuple[int, ...]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated, upper, len(lines)
 
 
-def with_text_counts(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
-    """The columns ``carried`` and ``lang`` of every row, and the ``COUNTS`` of its ``text``; null texts are empty."""
-    rows = docs.select(carried, "lang", "text")
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def counts_of(texts: pa.Array) -> pa.Array:
+    """Column function: the ``COUNTS`` of a text; null is an empty text."""
+    counts = [text_counts(t.as_py() or "") for t in texts]  # one at a time, so that a batch isn't held twice
+    return pa.StructArray.from_arrays([pa.array([c[i] for c in counts], pa.int64()) for i in range(len(COUNTS))], COUNTS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [text_counts(t or "") for t in batch.column(2).to_pylist()]
-            if counts:
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:2], *[pa.array(c, pa.int64()) for c in zip(*counts, strict=True)]],
-                    names=[carried, "lang", *COUNTS])
 
-    schema = StructType(list(rows.schema.fields[:2]))
-    for name in COUNTS:
-        schema = schema.add(name, "long")
-    return rows.mapInArrow(count, schema)
+def with_text_counts(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """The columns ``carried`` and ``lang`` of every row, and the ``COUNTS`` of its ``text``."""
+    return docs.select(carried, "lang", counts_of("text").alias("_counts")).select(carried, "lang", "_counts.*")
 
 
 def base_failed() -> Column:
@@ -182,7 +175,10 @@ def judge(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def keep_good(
     docs: DataFrame, labels: DataFrame, *, false_rejection: float = 0.05, error: float = 0.05
 ) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns; thresholds come from ``labels``."""
+    """The rows of ``docs`` that the rules keep, with all their columns; thresholds come from ``labels``.
+
+    Null and empty texts go; repeated rows stay or go together.
+    """
     cutoffs = stage_table(
         safe_cutoffs(with_text_counts(docs), labels, false_rejection=false_rejection, error=error), "cutoffs")
     whole = docs.select(F.struct("*").alias("row"), "lang", "text")
