@@ -27,9 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spacetile.llm.ordered_blocks import place_in_blocks
 from spacetile.llm.texts import batch_of
 from spacetile.sources.shared import stage_table
 
+# Bytes of pages that one task writes, and ids looked at to divide them.
+SHARD_BYTES, IDS_PER_SHARD = 16 << 20, 200
+# Stands for a missing id when rows are dealt out.
+NO_ID = -(2**63)
 # Compressed size at which a file is closed.
 FILE_BYTES = 256 << 20
 # Payloads below this size are always stored.
@@ -82,6 +87,19 @@ def revisits(pages: DataFrame) -> DataFrame:
     return digests.join(shared, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
 
 
+def shard_borders(pages: DataFrame) -> list[tuple[int]]:
+    """The first ``page_id`` of every shard, about ``SHARD_BYTES`` of pages each.
+
+    They are taken from the ids that a hash picks, so they depend on the pages alone.
+    """
+    rows, size = pages.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()
+    shards = max(1, -(-size // SHARD_BYTES))
+    every = max(1, rows // (shards * IDS_PER_SHARD))
+    picked = pages.where(F.col("page_id").isNotNull() & (F.pmod(F.xxhash64(F.col("page_id").cast("long")), F.lit(every)) == 0))
+    ids = sorted(r.page_id for r in picked.select("page_id").collect())
+    return [(NO_ID,), *sorted({(ids[len(ids) * i // shards],) for i in range(1, shards) if ids})]
+
+
 def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES,
                    date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write every row of ``pages(page_id, url, html)`` to new archives in ``folder`` and return their manifest.
@@ -90,7 +108,8 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTE
     as UTF-8; null counts as empty.  Rows without an id are always stored in
     full, as are repeated rows of the page that others refer to.  ``date`` is
     the capture time given in all records.  The manifest, one row per file, is
-    also stored in the folder, as ``manifest.parquet``.
+    also stored in the folder, as ``manifest.parquet``.  The same pages give the same
+    files, whatever partitions they come in.
     """
     rows = pages.select("page_id", F.lit(1).alias("kind"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("body"),
                         F.lit(None).cast("long").alias("first"))
@@ -140,12 +159,18 @@ def write_archives(pages: DataFrame, folder: str, *, file_bytes: int = FILE_BYTE
                     system.move(source, target)
             yield batch
 
-    # Ranged on the page alone, so that notes and rows of one page meet in one task.
-    sorted_rows = (rows.unionByName(notes).repartitionByRange("page_id")
-                   .sortWithinPartitions("page_id", "kind", "url", "body"))
+    # Dealt by the page alone, so that notes and rows of one page meet in one task.
+    borders = shard_borders(pages)
+    keyed = rows.unionByName(notes).withColumn("key", F.coalesce(F.col("page_id").cast("long"), F.lit(NO_ID)))
+    sorted_rows = (keyed.withColumn("shard", place_in_blocks(keyed, borders, ["key"])["block"]).repartitionById(len(borders), "shard")
+                   .select(*rows.columns).sortWithinPartitions("page_id", "kind", "url", "body"))
     written = stage_table(sorted_rows.mapInArrow(write, FILES), "manifest")
     target = f"{folder.rstrip('/')}/manifest.parquet"
     written.mapInArrow(commit, FILES).drop("temporary").write.parquet(target)
+    system, root = open_folder(folder)
+    left = posixpath.join(root, temporary)  # made above; what lost attempts wrote is still there
+    if system.get_file_info(left).type == fs.FileType.Directory:
+        system.delete_dir(left)
     return pages.sparkSession.read.parquet(target)
 
 

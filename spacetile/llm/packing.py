@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spacetile.llm.texts import batch_of, no_garbage_search
+from spacetile.llm.texts import batch_of, give_back_memory, no_garbage_search
 from spacetile.sources.shared import stage_table
 
 # Words whose ids one Python worker remembers; as many older ones are kept as long as they come up again.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 # Texts tokenised together and new words given to the tokenizer together.
 TEXTS_TOGETHER, WORDS_TOGETHER = 400, 200
 # Plain words are small Latin letters, which the tokenizer's normalizer leaves as they are, with punctuation behind them.
@@ -159,6 +159,7 @@ def pack_documents(
     schema = PIECES_ARROW.append(pa.field("task", pa.int32()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         task = TaskContext.get().partitionId()
         space, words, number = OpenWindows(size, windows), _tokenizer(shipped.value), 0
         for batch in batches:

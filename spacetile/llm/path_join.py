@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetile.llm.texts import batch_of, key_runs
+from spacetile.llm.texts import batch_of, give_back_memory, key_runs
 from spacetile.operators.components import connected_components
 from spacetile.sources.shared import stage_table
 
@@ -116,6 +116,7 @@ def describe(docs: DataFrame, runs: int) -> DataFrame:
                         ("picked", pa.list_(pa.list_(pa.int64())))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         shingler = Shingler()
         for batch in batches:
             for at in range(0, len(batch), TEXTS_TOGETHER):
@@ -329,6 +330,7 @@ def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, recall: float =
                         ("copies", pa.int64()), ("size", pa.int64()), ("groups", pa.list_(pa.int64())), ("shingles", pa.binary())])
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         shingler = Shingler()
         for batch in batches:
             rows, held = [], 0

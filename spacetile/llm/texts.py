@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import re
 from collections.abc import Iterator
@@ -59,6 +60,13 @@ def words_of(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray, np
         at = to
 
 
+def give_back_memory() -> None:
+    """Return to the system what earlier tasks of a reused Python worker have freed but still hold."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # in the GNU C library only
+        trim(0)
+
+
 @contextmanager
 def no_garbage_search() -> Iterator[None]:
     """Spare work on very many small objects, none of which refer to each other in cycles, the search for such cycles."""

@@ -33,3 +33,15 @@ def test_no_pages(spark, scratch):
     folder = os.path.join(scratch, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert read_archives(spark, folder).collect() == []
+
+
+def test_same_pages_give_the_same_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("spacetile.llm.archive.SHARD_BYTES", 20_000)
+    rows = [(i if i % 50 else None, f"http://made.up/{i}", f"<p>{i % 90}</p>" * 60) for i in range(400)]
+    files = []
+    for parts in (3, 11):
+        pages = spark.createDataFrame(rows[::-1] if parts == 3 else rows, "page_id long, url string, html string").repartition(parts)
+        manifest = write_archives(pages, f"{scratch}/{parts}", file_bytes=2000)
+        files.append(sorted((r.name, r.records, r.sha256) for r in manifest.collect()))
+        assert sorted(os.listdir(f"{scratch}/{parts}")) == sorted([name for name, *_ in files[-1]] + ["manifest.parquet"])
+    assert files[0] == files[1] and len(files[0]) > 5
