@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spacetile.llm.texts import batch_of, give_back_memory, no_garbage_search
+from spacetile.llm.texts import batch_of, no_garbage_search, tidy
 from spacetile.sources.shared import stage_table
 
 # Words whose ids one Python worker remembers; as many older ones are kept as long as they come up again.
@@ -159,7 +159,6 @@ def pack_documents(
     schema = PIECES_ARROW.append(pa.field("task", pa.int32()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        give_back_memory()
         task = TaskContext.get().partitionId()
         space, words, number = OpenWindows(size, windows), _tokenizer(shipped.value), 0
         for batch in batches:
@@ -182,7 +181,7 @@ def pack_documents(
         if rows:
             yield batch_of(schema, list(zip(*rows, strict=True)))
 
-    packed = stage_table(docs.select("doc_id", "text").mapInArrow(pack, held), "packed")
+    packed = stage_table(docs.select("doc_id", "text").mapInArrow(tidy(pack), held), "packed")
     left = packed.where("task is not null")
     # One row per task: where its leftovers begin in the stream of all leftovers.
     sums = left.groupBy("task").agg(F.sum("length").alias("tokens"))

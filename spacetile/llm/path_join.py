@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetile.llm.texts import batch_of, give_back_memory, key_runs
+from spacetile.llm.texts import batch_of, key_runs, tidy
 from spacetile.operators.components import connected_components
 from spacetile.sources.shared import stage_table
 
@@ -116,7 +116,6 @@ def describe(docs: DataFrame, runs: int) -> DataFrame:
                         ("picked", pa.list_(pa.list_(pa.int64())))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        give_back_memory()
         shingler = Shingler()
         for batch in batches:
             for at in range(0, len(batch), TEXTS_TOGETHER):
@@ -130,7 +129,7 @@ def describe(docs: DataFrame, runs: int) -> DataFrame:
                     yield batch_of(schema, list(zip(*rows, strict=True)))
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        read, "doc_id long, print binary, size long, sketch binary, picked array<array<long>>")
+        tidy(read), "doc_id long, print binary, size long, sketch binary, picked array<array<long>>")
 
 
 def groups_of(nodes: DataFrame, run: int) -> DataFrame:
@@ -239,7 +238,7 @@ def likely_members(nodes: DataFrame, members: DataFrame, threshold: float) -> Da
         if held:
             yield batch_of(schema, list(zip(*held, strict=True)))
 
-    return rows.mapInArrow(compare, "doc_id long, place long, group long, block int")
+    return rows.mapInArrow(tidy(compare), "doc_id long, place long, group long, block int")
 
 
 def count_links(table: pa.Table, threshold: float) -> list[tuple[int, int, int]]:
@@ -330,7 +329,6 @@ def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, recall: float =
                         ("copies", pa.int64()), ("size", pa.int64()), ("groups", pa.list_(pa.int64())), ("shingles", pa.binary())])
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        give_back_memory()
         shingler = Shingler()
         for batch in batches:
             rows, held = [], 0
@@ -353,10 +351,10 @@ def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, recall: float =
                 yield batch_of(found_schema, list(zip(*rows, strict=True)))
 
     texts = roughly_wanted(docs.select("doc_id", "text"), work.select("doc_id")).join(work.drop("print"), "doc_id").select("doc_id", "text", "places", "groups", "copies")
-    sets = texts.mapInArrow(unfold, "place long, group long, block int, doc_id long, copies long, size long, "
+    sets = texts.mapInArrow(tidy(unfold), "place long, group long, block int, doc_id long, copies long, size long, "
                                     "groups array<long>, shingles binary")
     links = stage_table(sets.repartition("place").sortWithinPartitions("place").mapInArrow(
-        verify, "a long, b long, links long"), "links")
+        tidy(verify), "a long, b long, links long"), "links")
 
     classes = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

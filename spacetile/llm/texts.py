@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 import gc
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -60,13 +60,23 @@ def words_of(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray, np
         at = to
 
 
-def give_back_memory() -> None:
-    """Return to the system what earlier tasks of a reused Python worker have freed but still hold."""
+def _give_back_memory() -> None:
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # in the GNU C library only
         trim(0)
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Make a task return freed memory to the system, as Spark keeps its Python workers for later tasks."""
+
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _give_back_memory()
+        yield from work(batches)
+        _give_back_memory()
+
+    return tidied
+
+
 @contextmanager
 def no_garbage_search() -> Iterator[None]:
     """Spare work on very many small objects, none of which refer to each other in cycles, the search for such cycles."""
