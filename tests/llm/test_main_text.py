@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pytest
 
 from spacetile.llm.main_text import extract_main_text, main_text, read_page
@@ -36,9 +38,40 @@ def test_article_without_its_surroundings():
     ("<article><p>a</span> b</p></article>", "a b"),
 ])
 def test_odd_markup(html, want):
-    pages = read_page(html)
-    everything = {0}
-    assert "\n\n".join(t for at, t in pages.blocks if pages.inside(at, everything)) == want
+    assert read_page(html).text_in({0}) == want
+
+
+STORY = "A made-up story that goes on for a while, as stories do. " * 6
+AROUND = "<nav><a href=/>Home</a></nav>{}<div class=sidebar><p>" + "Things beside the story. " * 9 + "</p></div><footer>foot</footer>"
+
+
+@pytest.mark.parametrize("wrapper", [
+    "<form action=/post id=aspnetForm>{}</form>", "<div class='has-sidebar'>{}</div>", "<div class='page with-comments'>{}</div>",
+    "<form><div class='content-sidebar-wrap'>{}</div></form>"])
+def test_wrappers_of_the_whole_page_keep_the_article(wrapper):
+    story = f"<div class=story><h1>Title</h1><p>{STORY}</p></div><form><p>Your address, please</p></form>"
+    assert text_of(wrapper.format(AROUND.format(story))) == f"Title\n\n{STORY.strip()}"
+    assert text_of(wrapper.format(AROUND.format("<div><p>Short.</p></div>"))) == "Short."
+
+
+def test_forms_and_long_comments_are_left_out():
+    page = f"<div class=story><p>{STORY}</p></div><form><p>{STORY}</p></form><div class='comment-list'><p>{STORY * 30}</p></div>"
+    assert text_of(page) == STORY.strip()
+    assert text_of("<form><p>Your name</p></form>") == ""
+
+
+def test_lead_beside_the_story():
+    lead = "What this made-up story is about, told in a sentence or two that stand in a block before the story itself."
+    page = f"<div class=wrap><div class=lead><p>{lead}</p></div><div class=story><p>{STORY}</p></div><div><a href=x>{lead}</a></div></div>"
+    assert text_of(page) == f"{lead}\n\n{STORY.strip()}"
+
+
+def test_unclosed_tags_take_memory_in_proportion():
+    tracemalloc.start()
+    page = read_page("<div class=deep><p>some words</p>" * 20_000)
+    assert page.text_in({0}).count("some words") == 20_000
+    assert tracemalloc.get_traced_memory()[1] < 60e6
+    tracemalloc.stop()
 
 
 def test_host_agrees_on_the_article(spark):
