@@ -4,8 +4,9 @@ An additive model gives every term one weight.  A factorization machine also
 gives it a short vector, and the product of two terms' vectors is the weight of
 their meeting in one text: an insult next to a mention of a group can count for
 more than both alone.  Terms are words and word beginnings, so that inflected
-forms share what is learnt.  Terms without a visible link to the labels are
-left out first, which keeps the machine small and its scores fast.
+forms share what is learnt.  Terms that tell nothing about the labels, neither
+alone nor next to another word, are left out first, which keeps the machine small
+and its scores fast.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ HASHED_TERMS = 1 << 20
 # Labelled rows that the machine is fitted on, at most.
 FIT_ROWS = 20_000
 KEPT_TERMS = 4096
+# Likelihood ratio from which a pair of words tells more than either does.  Under
+# chance alone about one pair in a hundred billion passes it.
+PAIR_RATIO = 45.0
+# Texts of the sample that a word's pairs are judged on, at most.
+PAIR_TEXTS = 2000
 FACTORS = 8
 # Texts that one step of the fit learns from.
 BATCH_ROWS = 1000
@@ -35,9 +41,10 @@ _WORD = re.compile(r"[^\W_]+")
 
 
 def word_terms(word: str) -> list[int]:
-    """Hashed terms of a lower-case word: itself and its first 4, 5 and 6 letters."""
-    forms = {f"={word}", *[f"^{word[:n]}" for n in (4, 5, 6) if len(word) >= n]}
-    return [zlib.crc32(form.encode()) % HASHED_TERMS for form in forms]
+    """Hashed terms of a lower-case word: itself (an even number) and its first 4, 5 and 6 letters (odd ones)."""
+    starts = [f"^{word[:n]}" for n in (4, 5, 6) if len(word) >= n]
+    half = HASHED_TERMS // 2
+    return [2 * (zlib.crc32(f"={word}".encode()) % half), *[2 * (zlib.crc32(s.encode()) % half) + 1 for s in starts]]
 
 
 @dataclass
@@ -91,6 +98,53 @@ def telling_terms(rows: list[np.ndarray], labels: np.ndarray, most: int) -> np.n
     return np.sort(chosen[np.argsort(-ratio[chosen], kind="stable")[:most]])
 
 
+def telling_pairs(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Whole words that mark labelled texts when they meet, more than the likelier of the two does alone.
+
+    Repeated texts count once.  Words in over half of the texts are left out.
+    """
+    distinct = {(r.tobytes(), y): (r[r % 2 == 0], y) for r, y in zip(rows, labels.tolist(), strict=True)}
+    words, marked = [r for r, _ in distinct.values()], np.array([y for _, y in distinct.values()], bool)
+    if not marked.any():
+        return np.empty(0, np.int64)
+    sizes = [len(r) for r in words]
+    term, owner = np.concatenate(words).astype(np.int64), np.repeat(np.arange(len(words)), sizes)
+    seen, positive = (np.bincount(t, minlength=HASHED_TERMS) for t in (term, term[marked[owner]]))
+    # With fewer texts than this no pair reaches the ratio, even where one text in a hundred is marked.
+    least = int(np.ceil(PAIR_RATIO / (2 * np.log(100))))
+    names = np.flatnonzero((positive >= least) & (seen <= len(words) / 2))
+    place = np.full(HASHED_TERMS, -1, np.int32)
+    place[names] = np.arange(len(names))
+    kept = place[term] >= 0
+    term, owner = place[term[kept]], owner[kept]
+    held = np.split(term, np.searchsorted(owner, np.arange(1, len(words))))
+    by_term = np.argsort(term, kind="stable")
+    holders = np.split(owner[by_term], np.searchsorted(term[by_term], np.arange(1, len(names))))
+    rate = positive[names] / seen[names]
+    found = np.zeros(len(names), bool)
+    for own in range(len(names)):
+        texts = holders[own]
+        texts = texts[:: -(-len(texts) // PAIR_TEXTS)]
+        with_label, without = texts[marked[texts]], texts[~marked[texts]]
+        if len(with_label) < least:
+            continue
+        both = np.bincount(np.concatenate([held[t] for t in with_label]), minlength=len(names))
+        both[own] = 0
+        others = np.flatnonzero(both >= least)
+        if not len(others):
+            continue
+        clean = np.bincount(np.concatenate([held[t] for t in without]), minlength=len(names))[others] if len(without) else 0
+        both = both[others]
+        expected = np.clip(np.maximum(rate[own], rate[others]), 1e-9, 1 - 1e-9)
+        share = both / (both + clean)
+        ratio = 2 * (both * np.log(share / expected) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - expected)))
+        strong = others[(share > expected) & (ratio > PAIR_RATIO)]
+        if len(strong):
+            found[own] = True
+            found[strong] = True
+    return names[found]
+
+
 def fit_machine(rows: list[np.ndarray], labels: np.ndarray, *, steps: int = 300, rate: float = 0.05,
                 shrink: float = 1e-4, most: int = KEPT_TERMS, batch_rows: int = BATCH_ROWS) -> FactorizationMachine:
     """Fit on the hashed terms of each text by logistic loss.
@@ -101,7 +155,7 @@ def fit_machine(rows: list[np.ndarray], labels: np.ndarray, *, steps: int = 300,
     Both labels weigh alike, so a chance of one half separates them even where
     one is rare.
     """
-    terms = telling_terms(rows, labels, most)
+    terms = np.union1d(telling_terms(rows, labels, most), telling_pairs(rows, labels)).astype(np.int64)
     rng = np.random.default_rng(7)
     theta = {"b": np.zeros(1), "w": np.zeros(len(terms)), "v": rng.normal(0, 0.05, (len(terms), FACTORS))}
     positives = labels.sum()
