@@ -26,6 +26,7 @@ from a broken feed) then costs one comparison instead of a quadratic number.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ from spacetile.operators.grid import (
     tile_of,
     tile_span,
 )
+from spacetile.sources.shared import stage_table
 
 # Largest number of tiles a rectangle covers per axis at its level.
 MAX_SPAN = 8
@@ -61,6 +63,11 @@ PAD_REL = 1e-9
 PAD_ABS = 1e-9
 # Boxes to a distance, per axis, when pairs are counted and not listed.
 SPLITS = 8
+# Boxes that hold more positions than this are split again, by this many per axis.
+BOX_POSITIONS = 16
+RESPLITS = 4
+# Positions that so many splits don't part are all but equal, and are compared one by one.
+MAX_RESPLITS = 12
 
 
 def _empty_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -107,6 +114,7 @@ def range_join(
     *,
     rect_cols: tuple[str, str, str, str] = ("x1", "y1", "x2", "y2"),
     point_cols: tuple[str, str] = ("x", "y"),
+    match: tuple[str, str] | None = None,
     tile: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
@@ -116,6 +124,7 @@ def range_join(
 
     Returns the columns of ``rects`` followed by those of ``points``; the two
     must not share column names.  Null or non-finite geometry never matches.
+    With ``match``, a column of each side, only rows with equal values there are paired.
 
     One small aggregate over the rectangles plans the join: their number, the
     median of their larger side (the tile size, unless given) and the orders of
@@ -170,6 +179,9 @@ def range_join(
     pt_tiles = pts.withColumns({"_tx": tile_idx(F.col(px), psize), "_ty": tile_idx(F.col(py), psize)})
     exact = contains(F.col(x1), F.col(y1), F.col(x2), F.col(y2), F.col(px), F.col(py))
     keys = ["_level", "_tx", "_ty"]
+    if match is not None:
+        keys.append("_match")
+        rect_tiles, pt_tiles = rect_tiles.withColumn("_match", F.col(match[0])), pt_tiles.withColumn("_match", F.col(match[1]))
     # Each rectangle covers at most (MAX_SPAN + 1)^2 tiles at its level.
     if stats["n"] * (MAX_SPAN + 1) ** 2 <= broadcast_rows:
         joined = pt_tiles.join(F.broadcast(rect_tiles), keys, "inner").where(exact)
@@ -250,7 +262,8 @@ def distance_pair_count(
     def one_group(points: DataFrame) -> DataFrame:
         return weighted_positions(points, x, y).select(F.lit(0).alias("group"), F.lit(d).cast("double").alias("d"), "x", "y", "w")
 
-    totals = pair_totals(one_group(left), one_group(left if right is None else right))
+    lefts = one_group(left)
+    totals = pair_totals(lefts, lefts if right is None else one_group(right))
     return totals.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"))
 
 
@@ -263,31 +276,26 @@ def pair_totals(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Positions are first gathered into small boxes, ``SPLITS`` to a distance, and
     boxes are paired.  Where all of two boxes lie within the distance, their weights are
-    multiplied; where none does, the pair is dropped.  Only boxes that the
-    distance cuts through have their positions compared.  A box with a single
-    position is never cut, so sparse areas need no second step, and in dense
-    areas the number of boxes that meet in one join key is bounded.
+    multiplied; where none does, the pair is dropped.  Boxes that the distance cuts
+    through are split and paired again, until the fullest holds few positions; only then
+    are positions compared.  So in dense areas the work follows the thin ring at the
+    distance, not the pairs inside it.
     """
-    fine = F.greatest(F.col("d"), F.lit(MIN_TILE)) / SPLITS
-    coarse = 3 * F.greatest(F.col("d"), F.lit(MIN_TILE))
-
-    def index(c: Column, side: Column) -> Column:
-        return F.floor(_clamp(c) / side).cast("bigint")
+    left, right = stage_table(left, "positions"), None if right is left else stage_table(right, "positions")
+    lefts = _in_boxes(left, "l", 0)
+    fullest = [side.where("d >= 0").groupBy("group", *_box_ids(0)).count().agg(F.max("count").alias("n"))
+               for side in (left, right) if side is not None]
+    most = max([row["n"] or 0 for row in reduce(DataFrame.unionByName, fullest).collect()])
+    right = left if right is None else right
+    splits = min(MAX_RESPLITS, max(0, math.ceil(math.log(max(most, 1) / BOX_POSITIONS, RESPLITS**2))))
 
-    def placed(points: DataFrame, p: str) -> DataFrame:
-        return points.where("d >= 0").select(
-            "group", "d", index(F.col("x"), fine).alias(f"{p}tx"), index(F.col("y"), fine).alias(f"{p}ty"),
-            F.col("x").alias(f"{p}x"), F.col("y").alias(f"{p}y"), F.col("w").alias(f"{p}w"))
-
-    def boxes(points: DataFrame, p: str) -> DataFrame:
-        return points.groupBy("group", "d", f"{p}tx", f"{p}ty").agg(
-            F.min(f"{p}x").alias(f"{p}x1"), F.max(f"{p}x").alias(f"{p}x2"),
-            F.min(f"{p}y").alias(f"{p}y1"), F.max(f"{p}y").alias(f"{p}y2"), F.sum(f"{p}w").alias(f"{p}w"))
+    coarse = 3 * F.greatest(F.col("d"), F.lit(MIN_TILE))
+    fine = _box_side(0)
 
     def touched(axis: str) -> Column:
         # A left box is filed under its lower corner, which may lie a box's side before its positions.
         reach = F.col("d") * (1.0 + PAD_REL) + PAD_ABS + 2 * fine
-        return F.sequence(index(F.col(f"r{axis}1") - reach, coarse), index(F.col(f"r{axis}2") + reach, coarse))
+        return F.sequence(_index(F.col(f"r{axis}1") - reach, coarse), _index(F.col(f"r{axis}2") + reach, coarse))
 
     def nearest(axis: str) -> Column:
         return F.greatest(F.lit(0.0), F.col(f"r{axis}1") - F.col(f"l{axis}2"), F.col(f"l{axis}1") - F.col(f"r{axis}2"))
@@ -295,19 +303,67 @@ def pair_totals(left: DataFrame, right: DataFrame) -> DataFrame:
     def farthest(axis: str) -> Column:
         return F.greatest(F.col(f"r{axis}2") - F.col(f"l{axis}1"), F.col(f"l{axis}2") - F.col(f"r{axis}1"))
 
-    lefts, rights = placed(left, "l"), placed(right, "r")
-    filed = boxes(lefts, "l").withColumns({"_cx": index(F.col("lx1"), coarse), "_cy": index(F.col("ly1"), coarse)})
-    copied = boxes(rights, "r").withColumn("_cx", F.explode(touched("x"))).withColumn("_cy", F.explode(touched("y")))
     zero = F.lit(0.0)
-    met = filed.join(copied.drop("d"), ["group", "_cx", "_cy"]).where(
-        within_distance(nearest("x"), nearest("y"), zero, zero, F.col("d")))
+    near = within_distance(nearest("x"), nearest("y"), zero, zero, F.col("d"))
     whole = within_distance(farthest("x"), farthest("y"), zero, zero, F.col("d"))
-    cut = met.where(~whole).select("group", "ltx", "lty", "rtx", "rty")
-    compared = (cut.join(lefts, ["group", "ltx", "lty"]).join(rights.drop("d"), ["group", "rtx", "rty"])
-                .where(within_distance(F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry"), F.col("d"))))
-    weights = [found.groupBy("group").agg(F.sum(exact_product(F.col("lw"), F.col("rw"))).alias("pairs"))
-               for found in (met.where(whole), compared)]
-    return weights[0].unionByName(weights[1]).groupBy("group").agg(F.sum("pairs").cast("bigint").alias("pairs"))
+    weight = exact_product(F.col("lw"), F.col("rw"))
+    ids = ["ltx", "lty", "rtx", "rty"]
+
+    # Few bytes can stand for much work here, so tasks are dealt by number and not by size.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def total(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("group").agg(F.sum(weight).alias("pairs"))
+
+    filed = _boxes(lefts, "l").withColumns({"_cx": _index(F.col("lx1"), coarse), "_cy": _index(F.col("ly1"), coarse)})
+    copied = (_boxes(_in_boxes(right, "r", 0), "r")
+              .withColumn("_cx", F.explode(touched("x"))).withColumn("_cy", F.explode(touched("y"))))
+    met = filed.join(copied.drop("d"), ["group", "_cx", "_cy"]).where(near)
+    totals = []
+    for level in range(1, splits + 1):
+        met = stage_table(met.select("group", *ids, "lw", "rw", whole.alias("whole")), "boxes")
+        totals.append(total(met.where("whole")))
+        met = (met.where("not whole").select("group", *[F.col(i).alias(f"{i}_outer") for i in ids])
+               .repartition(tasks, *[f"{i}_outer" for i in ids])
+               .join(_boxes(_in_boxes(left, "l", level), "l", outer=True), ["group", "ltx_outer", "lty_outer"])
+               .join(_boxes(_in_boxes(right, "r", level), "r", outer=True).drop("d"), ["group", "rtx_outer", "rty_outer"])
+               .where(near))
+    totals.append(total(met.where(whole)))
+    totals.append(total(
+        met.where(~whole).select("group", *ids).repartition(tasks, *ids)
+        .join(_in_boxes(left, "l", splits), ["group", "ltx", "lty"])
+        .join(_in_boxes(right, "r", splits).drop("d"), ["group", "rtx", "rty"])
+        .where(within_distance(F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry"), F.col("d")))))
+    return reduce(DataFrame.unionByName, totals).groupBy("group").agg(F.sum("pairs").cast("bigint").alias("pairs"))
+
+
+def _index(c: Column, side: Column) -> Column:
+    return F.floor(_clamp(c) / side).cast("bigint")
+
+
+def _box_side(level: int) -> Column:
+    return F.greatest(F.col("d"), F.lit(MIN_TILE)) / (SPLITS * RESPLITS**level)
+
+
+def _box_ids(level: int) -> tuple[Column, Column]:
+    return _index(F.col("x"), _box_side(level)), _index(F.col("y"), _box_side(level))
+
+
+def _in_boxes(points: DataFrame, p: str, level: int) -> DataFrame:
+    """Positions with their box at a level of splitting and the box around it, columns named from ``p``."""
+    own, outer = _box_ids(level), _box_ids(max(level - 1, 0))
+    return points.where("d >= 0").select(
+        "group", "d", own[0].alias(f"{p}tx"), own[1].alias(f"{p}ty"),
+        outer[0].alias(f"{p}tx_outer"), outer[1].alias(f"{p}ty_outer"),
+        F.col("x").alias(f"{p}x"), F.col("y").alias(f"{p}y"), F.col("w").alias(f"{p}w"))
+
+
+def _boxes(points: DataFrame, p: str, *, outer: bool = False) -> DataFrame:
+    """Extent and weight of each box that holds positions."""
+    keys = [f"{p}tx", f"{p}ty", *([f"{p}tx_outer", f"{p}ty_outer"] if outer else [])]
+    return points.groupBy("group", "d", *keys).agg(
+        F.min(f"{p}x").alias(f"{p}x1"), F.max(f"{p}x").alias(f"{p}x2"),
+        F.min(f"{p}y").alias(f"{p}y1"), F.max(f"{p}y").alias(f"{p}y2"), F.sum(f"{p}w").alias(f"{p}w"))
 
 
 def range_pair_count(

@@ -151,3 +151,23 @@ def test_hot_tile_is_split_and_exact(spark):
     right = spark.createDataFrame(pts, "j int, x2 double, y2 double")
     pairs = distance_join(left, right, 0.01, broadcast_rows=0, rows_per_task=20)
     assert pairs.count() == len(_brute_distance(pts, pts, 0.01))
+
+
+def test_pair_counts_split_dense_boxes(spark):
+    rng = random.Random(31)
+    # 3,000 positions within one distance, some of them all but equal, and one far off.
+    dense = [(rng.uniform(-0.06, 0.06), rng.uniform(-0.06, 0.06)) for _ in range(2900)]
+    dense += [(0.01 + i * 1e-13, 0.01) for i in range(100)] + [(1e12, -1e12)]
+    x, y = np.array(dense).T
+    want = int((np.sqrt((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2) <= 0.08).sum())
+    assert distance_pair_count(spark.createDataFrame(dense, "x double, y double"), None, 0.08).first()["pairs"] == want
+
+
+def test_range_join_of_matching_rows(spark):
+    rects = spark.createDataFrame([("a", 0.0, 0.0, 1.0, 1.0), ("b", 0.0, 0.0, 1.0, 1.0), (None, 0.0, 0.0, 1.0, 1.0)],
+                                  "layer string, x1 double, y1 double, x2 double, y2 double")
+    points = spark.createDataFrame([("a", 0.5, 0.5), ("a", 1.0, 1.0), ("c", 0.5, 0.5), (None, 0.5, 0.5)],
+                                   "kind string, x double, y double")
+    for broadcast_rows in (0, 10_000):
+        got = range_join(rects, points, match=("layer", "kind"), broadcast_rows=broadcast_rows)
+        assert sorted((r.layer, r.kind, r.x) for r in got.collect()) == [("a", "a", 0.5), ("a", "a", 1.0)]
