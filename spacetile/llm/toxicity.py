@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -103,21 +104,23 @@ def telling_pairs(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
     Repeated texts count once.  Words in over half of the texts are left out.
     """
-    distinct = {(r.tobytes(), y): (r[r % 2 == 0], y) for r, y in zip(rows, labels.tolist(), strict=True)}
+    distinct = {(blake2b(r, digest_size=16).digest(), y): (r[r % 2 == 0].astype(np.int32), y)
+                for r, y in zip(rows, labels.tolist(), strict=True)}
     words, marked = [r for r, _ in distinct.values()], np.array([y for _, y in distinct.values()], bool)
     if not marked.any():
         return np.empty(0, np.int64)
-    sizes = [len(r) for r in words]
-    term, owner = np.concatenate(words).astype(np.int64), np.repeat(np.arange(len(words)), sizes)
+    term, owner = np.concatenate(words), np.repeat(np.arange(len(words), dtype=np.int32), [len(r) for r in words])
+    texts_held = len(words)
+    del distinct, words  # the driver holds one copy of the sample at a time
     seen, positive = (np.bincount(t, minlength=HASHED_TERMS) for t in (term, term[marked[owner]]))
     # With fewer texts than this no pair reaches the ratio, even where one text in a hundred is marked.
     least = int(np.ceil(PAIR_RATIO / (2 * np.log(100))))
-    names = np.flatnonzero((positive >= least) & (seen <= len(words) / 2))
+    names = np.flatnonzero((positive >= least) & (seen <= texts_held / 2))
     place = np.full(HASHED_TERMS, -1, np.int32)
     place[names] = np.arange(len(names))
     kept = place[term] >= 0
     term, owner = place[term[kept]], owner[kept]
-    held = np.split(term, np.searchsorted(owner, np.arange(1, len(words))))
+    held = np.split(term, np.searchsorted(owner, np.arange(1, texts_held)))
     by_term = np.argsort(term, kind="stable")
     holders = np.split(owner[by_term], np.searchsorted(term[by_term], np.arange(1, len(names))))
     rate = positive[names] / seen[names]
