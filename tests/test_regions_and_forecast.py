@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spacetile.functions.cells import Cube
 from spacetile.operators.nearest import nearest
+from spacetile.sources.shared import stage_table
 from spacetile.operators.regions import hot_regions
 from spacetile.plans import trips, zones
 
@@ -83,3 +84,20 @@ def test_nearest_target_at_any_distance(spark):
     assert {(r.x, r.y): r.target_id for r in got.collect()} == want
     assert nearest(spark.createDataFrame(points, "x double, y double"),
                    spark.createDataFrame([], "x double, y double, target_id long")).count() == 0
+
+
+def test_nearest_search_sorts_no_pairs(spark, monkeypatch):
+    plans = []
+
+    def staged(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage_table(df, name)
+
+    monkeypatch.setattr("spacetile.operators.nearest.stage_table", staged)
+    rng = np.random.default_rng(6)
+    points, targets = rng.normal(0, 0.002, (300, 2)), rng.normal(0, 0.002, (200, 2))
+    got = nearest(spark.createDataFrame(points.tolist(), "x double, y double"),
+                  spark.createDataFrame([(*t, i) for i, t in enumerate(targets.tolist())], "x double, y double, target_id long"))
+    want = ((points[:, None] - targets[None]) ** 2).sum(2).argmin(1)
+    assert {(r.x, r.y): r.target_id for r in got.collect()} == dict(zip(map(tuple, points.tolist()), want.tolist()))
+    assert not any("SortAggregate" in plan for plan in plans)
