@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from spacetile.operators.grid import salted_join
 from spacetile.operators.joins import (
     _levels_in_use, distance_join, distance_pair_count, pair_totals, range_join, range_pair_count,
 )
@@ -171,3 +173,12 @@ def test_range_join_of_matching_rows(spark):
     for broadcast_rows in (0, 10_000):
         got = range_join(rects, points, match=("layer", "kind"), broadcast_rows=broadcast_rows)
         assert sorted((r.layer, r.kind, r.x) for r in got.collect()) == [("a", "a", 0.5), ("a", "a", 1.0)]
+
+
+def test_a_tile_with_many_pairs_is_shared_by_tasks(spark):
+    left = spark.range(30_000).selectExpr("0 AS tile", "id AS a")
+    right = spark.range(30_000).selectExpr("0 AS tile", "id AS b")
+    pairs = salted_join(left, right, ["tile"], condition=F.expr("a - b = 0")).select("a", "b", F.spark_partition_id().alias("task"))
+    rows = pairs.collect()
+    assert sorted((r.a, r.b) for r in rows) == [(i, i) for i in range(30_000)]
+    assert len({r.task for r in rows}) > 1
