@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spacetile.operators.counting import meet, pairs_within
 from spacetile.operators.grid import salted_join
 from spacetile.operators.joins import (
-    _levels_in_use, distance_join, distance_pair_count, pair_totals, range_join, range_pair_count,
+    _levels_in_use, distance_join, distance_pair_count, pair_totals, range_counts, range_join, range_pair_count,
 )
 
 
@@ -182,3 +184,34 @@ def test_a_tile_with_many_pairs_is_shared_by_tasks(spark):
     rows = pairs.collect()
     assert sorted((r.a, r.b) for r in rows) == [(i, i) for i in range(30_000)]
     assert len({r.task for r in rows}) > 1
+
+
+def test_counts_need_no_list_of_pairs(spark):
+    # Nested squares around nested points: 200 million pairs, in one tile.
+    n = 20_000
+    rects = spark.range(n).selectExpr("id", "-id - 0.5D AS x1", "-id - 0.5D AS y1", "id + 0.5D AS x2", "id + 0.5D AS y2")
+    points = spark.range(n).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(-id AS DOUBLE) AS y")
+    got = range_counts(rects, points, ["id"])
+    assert got.where("points <> id + 1").count() == 0 and got.count() == n
+    assert range_pair_count(rects, points).first()["pairs"] == n * (n + 1) // 2
+
+
+@pytest.mark.parametrize("part_rows", [7, 250_000])
+def test_parts_of_a_crowded_key_meet_once(spark, part_rows):
+    left = spark.range(40).selectExpr("id % 2 AS k", "id AS a")
+    right = spark.range(30).selectExpr("id % 2 AS k", "id AS b")
+
+    def pairs(a, b):
+        return pa.record_batch({"n": [len(a) * len(b)], "size": [max(len(a), len(b))]})
+
+    rows = meet(left, right, ["k"], pairs, "n long, size long", part_rows=part_rows).collect()
+    assert sum(r.n for r in rows) == 2 * 20 * 15
+    assert (len(rows) > 2) == (part_rows == 7)
+
+
+@pytest.mark.parametrize("d", [0.0, 0.001, 0.03, 0.25, 5.0])
+def test_weights_within_a_distance_match_all_pairs(d):
+    rng = np.random.default_rng(3)
+    left, right = (np.vstack([rng.normal(0, 0.2, (2, n)).round(3), rng.integers(1, 4, n)]) for n in (900, 1100))
+    near = np.sqrt((left[0][:, None] - right[0]) ** 2 + (left[1][:, None] - right[1]) ** 2) <= d
+    assert pairs_within(left, right, d) == int((near * left[2][:, None] * right[2]).sum())
