@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetile.operators.joins import distance_join, distance_pair_count, range_join, range_pair_count, weighted_positions
+from spacetile.operators.joins import distance_join, distance_pair_count, range_counts, range_join, range_pair_count, weighted_positions
 from spacetile.operators.clusters import density_clusters
 from spacetile.operators.grid import salted_join
 from spacetile.operators.nearest import nearest
@@ -171,7 +171,7 @@ FROM lm a JOIN lm b ON {q.within('a.x', 'a.y', 'b.x', 'b.y', '0.01e0')}
 def run_zip_area_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rects = area_rectangles(spark, data_dir)
     pts = landmark_points(spark, data_dir).select("x", "y")
-    return range_join(rects, pts).groupBy("area_id", "boundary").agg(F.count(F.lit(1)).alias("points"))
+    return range_counts(rects, pts, ["area_id", "boundary"])
 
 
 POINTS_PER_AREA_SQL = f"""
