@@ -6,11 +6,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from spacetile.llm import jobs
+from spacetile.llm import jobs, packing
 from spacetile.llm.merge_replay import SPLIT_PATTERN, encode_documents, parse_ranks, replay_merges
 from spacetile.llm.packing import pack_documents
 
@@ -95,3 +96,37 @@ def test_nothing_to_pack(spark, docs_schema):
     empty = spark.createDataFrame([], docs_schema)
     assert pack_documents(empty, tokenizer_file("word_bpe_49k.json").decode()).collect() == []
     assert encode_documents(empty, tokenizer_file("byte_bpe_multi_50k.tiktoken")).collect() == []
+
+
+class CountingModel:
+    """Passes texts on to a tokenizer and counts their words."""
+
+    def __init__(self, model):
+        self.model, self.words = model, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.words += sum(len(t.split()) for t in texts)
+        return self.model.encode_batch_fast(texts, **options)
+
+
+def test_words_go_through_the_tokenizer_once(monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 100_000)  # so that the same words come back many groups later
+    coder = packing.WordTokenizer(tokenizer_file("word_bpe_49k.json").decode())
+    coder.model = CountingModel(coder.model)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c + d for a in letters for b in letters for c in letters for d in letters[:15]]
+    texts = pa.array([" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)])
+    first = list(coder.encode(texts))
+    assert list(coder.encode(texts)) == first
+    assert coder.model.words == len(words)
+
+
+def test_forgotten_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(packing, "GROUP_BYTES", 20)
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    texts = [*TEXTS, "A÷b ÷ a÷", "a.b a. .a ...", "end", ".start", " ", "Éa É éÉ. a,é ", "ß ÿ. a\u0301.", "the end. the end. The cat"] * 2
+    got = list(packing.WordTokenizer(definition).encode(pa.array(texts)))
+    assert got == [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
